@@ -76,9 +76,13 @@ def impute_grades(typed: DataFrame, presorted: bool = False) -> DataFrame:
     return ordered_scan(typed, spec, presorted=presorted).drop("is_first", "is_last")
 
 
-def clean_ordered(uploads: DataFrame, records: DataFrame) -> DataFrame:
-    """Clean records (plus ``path``), in history order; fails when no file is ok."""
-    files = audited_files(uploads, records)
+def clean_ordered(uploads: DataFrame, records: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Clean records (plus ``path``), in history order; fails when no file is ok.
+
+    ``files``: the output of ``audited_files`` when the caller already has it.
+    """
+    if files is None:
+        files = audited_files(uploads, records)
     if files.filter(F.col("outcome") == "ok").limit(1).count() == 0:
         raise NoCleanFilesError("no landing file passed the audit")
     return impute_grades(typed_records(files, records))
@@ -94,9 +98,9 @@ def write_clean(clean: DataFrame, path: str) -> None:
     clean.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(path)
 
 
-def grade_fallback_modes(uploads: DataFrame, records: DataFrame) -> DataFrame:
+def grade_fallback_modes(uploads: DataFrame, records: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Which grade rule each cleaned file used: both, copy_ppa or zeros."""
-    files = audited_files(uploads, records).filter(F.col("outcome") == "ok")
+    files = (audited_files(uploads, records) if files is None else files).filter(F.col("outcome") == "ok")
     mode = (
         F.when(F.col("has_ppp") & F.col("has_ppa"), "both")
         .when(F.col("has_ppa"), "copy_ppa")
@@ -105,9 +109,10 @@ def grade_fallback_modes(uploads: DataFrame, records: DataFrame) -> DataFrame:
     return files.select("file_id", "path", mode.alias("mode"), "n_rows")
 
 
-def status_value_map(uploads: DataFrame, records: DataFrame) -> DataFrame:
+def status_value_map(uploads: DataFrame, records: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Each raw status text of cleaned files, its cleaned value and frequency."""
-    files = audited_files(uploads, records).filter((F.col("outcome") == "ok") & F.col("has_status"))
+    files = (audited_files(uploads, records) if files is None else files).filter(
+        (F.col("outcome") == "ok") & F.col("has_status"))
     r = records.join(files.select("file_id"), "file_id")
     counts = r.groupBy(F.col("status").alias("raw")).agg(F.count(F.lit(1)).alias("n"))
     return counts.select("raw", normalize_status(F.col("raw"), F.lit(True)).alias("cleaned"), "n")

@@ -76,8 +76,9 @@ class ScanSpec:
     position: add ``pos``, the 0-based position of the row within its key.
     automaton: with ``condition``, the name of an int column of condition
         codes; adds ``state`` and ``symbol``.
-    lead: add ``next_<lead>``, the value of column ``lead`` (or ``"state"``)
-        on the key's next row, null on its last row.
+    lead: add ``next_<lead>``, the value of column ``lead`` on the key's next
+        row, null on its last row; with an automaton, ``"state"`` means the
+        computed state.
     Flags ``is_first`` and ``is_last`` are always added.
     """
 
@@ -91,6 +92,10 @@ class ScanSpec:
     lead: str | None = None
     drop: tuple[str, ...] = field(default_factory=tuple)
 
+    @property
+    def lead_state(self) -> bool:
+        return self.automaton is not None and self.lead == "state"
+
 
 # ---------------------------------------------------------------- kernels
 
@@ -299,7 +304,7 @@ def _make_summary_fn(spec: ScanSpec, arrow_schema: pa.Schema):
                     c0 = rb.column(rb.schema.get_field_index(spec.condition))[0].as_py()
                     first_cond = int(c0 or 0)
                     carry.state = None
-                if spec.lead is not None and spec.lead != "state":
+                if spec.lead is not None and not spec.lead_state:
                     first_lead = _lead_text(rb.column(rb.schema.get_field_index(spec.lead))[0].as_py())
                 hyp = np.arange(kernel.n_states) if spec.automaton is not None else None
                 _, carry, _, _ = kernel.batch(rb, carry, hyp)
@@ -379,7 +384,7 @@ def _combine(summaries: list, spec: ScanSpec, lead_decoder) -> dict[int, _PartCa
             pc_.has_next = True
             pc_.next_key = nxt_info[0]
             pc_.next_lead = nxt_info[1]
-        if spec.lead == "state":
+        if spec.lead_state:
             lead_val = first_states.get(r["part"])
         elif spec.lead is not None:
             lead_val = lead_decoder(r["first_lead"])
@@ -422,7 +427,7 @@ def _make_final_fn(spec: ScanSpec, carries_bc, out_names: list[str], lead_type:
             cols["state"] = pa.array(states_txt[st], type=pa.string())
             cols["symbol"] = pa.array(symbols_txt[sy], type=pa.string())
         if spec_.lead is not None:
-            if spec_.lead == "state":
+            if spec_.lead_state:
                 st = out["_state_h"][:, 0]
                 nxt_vals = np.empty(n, dtype=object)
                 nxt_vals[:-1] = states_txt[st[1:]]
@@ -467,7 +472,7 @@ def _make_final_fn(spec: ScanSpec, carries_bc, out_names: list[str], lead_type:
                 prb, pout, pfirst = pending
                 k_next = rb.column(rb.schema.get_field_index(spec.key))[0].as_py()
                 same = k_next == carry.key
-                if spec.lead == "state":
+                if spec.lead_state:
                     lead_next = int(out["_state_h"][0, 0])
                 elif spec.lead is not None:
                     lead_next = rb.column(rb.schema.get_field_index(spec.lead))[0].as_py()
@@ -511,7 +516,7 @@ def ordered_scan(df: DataFrame, spec: ScanSpec, presorted: bool = False) -> Data
 
     lead_type = None
     lead_spark_type = None
-    if spec.lead is not None and spec.lead != "state":
+    if spec.lead is not None and not spec.lead_state:
         lead_spark_type = ranged.schema[spec.lead].dataType
         from pyspark.sql.pandas.types import to_arrow_type
 
@@ -531,7 +536,7 @@ def ordered_scan(df: DataFrame, spec: ScanSpec, presorted: bool = False) -> Data
     if spec.automaton is not None:
         out_fields += [T.StructField("state", T.StringType()), T.StructField("symbol", T.StringType())]
     if spec.lead is not None:
-        if spec.lead == "state":
+        if spec.lead_state:
             out_fields.append(T.StructField("next_state", T.StringType()))
         else:
             out_fields.append(T.StructField(f"next_{spec.lead}", lead_spark_type))

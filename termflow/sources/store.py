@@ -61,13 +61,11 @@ def extension_of(path: Column) -> Column:
     return F.when(path.contains("."), F.lower(F.substring_index(path, ".", -1)))
 
 
-def select_source_files(uploads: DataFrame) -> DataFrame:
-    """Which current landing files a directory scan reads, and in what order.
+def flag_source_files(uploads: DataFrame) -> DataFrame:
+    """Current landing files with their directory, extension and selection flag.
 
-    CSV files (exact-case ``.csv``) are read in name order; ``.xlsx`` files
-    only in directories holding no CSV.  The read order is a per-directory
-    rank computed by the skew-safe ordered scan, so a directory holding most
-    of the files does not land in one task.
+    CSV files (exact-case ``.csv``) are selected; ``.xlsx`` files only in
+    directories holding no CSV.
     """
     cur = current_files(uploads).filter(F.col("path").contains(LANDING_MARKER))
     cur = cur.select("file_id", "path", directory_of(F.col("path")).alias("directory"))
@@ -79,6 +77,17 @@ def select_source_files(uploads: DataFrame) -> DataFrame:
         extension_of(F.col("path")).alias("extension"),
         (F.col("path").endswith(".csv") | (F.col("path").endswith(".xlsx") & ~F.col("dir_has_csv"))).alias("selected"),
     )
+    return flagged
+
+
+def select_source_files(uploads: DataFrame) -> DataFrame:
+    """Which current landing files a directory scan reads, and in what order.
+
+    The read order is a per-directory rank in name order computed by the
+    skew-safe ordered scan, so a directory holding most of the files does not
+    land in one task.
+    """
+    flagged = flag_source_files(uploads)
     chosen = flagged.filter("selected")
     ranked = ordered_scan(
         chosen.select("directory", "path", "file_id"),
@@ -142,7 +151,7 @@ def _row_checks(records: DataFrame) -> DataFrame:
 
 def audited_files(uploads: DataFrame, records: DataFrame) -> DataFrame:
     """Selected landing files with their audit outcome and supplied columns."""
-    sel = select_source_files(uploads).filter("selected").select("file_id", "path", "read_order")
+    sel = flag_source_files(uploads).filter("selected").select("file_id", "path")
     cur = supplied_columns(current_files(uploads).select("file_id", "n_bytes", "headers"))
     files = sel.join(cur, "file_id")
     checks = _row_checks(records)
