@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termflow.operators.cleaning import HISTORY_ORDER
-from termflow.operators.ordered_scan import ScanSpec, ordered_scan
+from termflow.operators.ordered_scan import PART_COL, ScanSpec, ordered_scan
 from termflow.session import reliable_checkpoint
 
 
@@ -78,7 +78,8 @@ def top_next_states(probabilities: DataFrame, k: int = 3) -> DataFrame:
 def markov_source_state(clean_ordered: DataFrame, presorted: bool = True) -> DataFrame:
     """Transition probabilities over the source system's own status column."""
     spec = ScanSpec(key="id", order=HISTORY_ORDER, lead="source_state")
-    paired = ordered_scan(clean_ordered.select("id", *HISTORY_ORDER, "source_state"), spec, presorted=presorted)
+    cols = ["id", *HISTORY_ORDER, "source_state"] + ([PART_COL] if presorted else [])
+    paired = ordered_scan(clean_ordered.select(*cols), spec, presorted=presorted)
     counts = pair_counts(paired, "source_state", "next_source_state")
     return with_probability(counts, "source_state").select(
         "source_state", "next_source_state", "n", "probability"

@@ -283,9 +283,7 @@ def _make_summary_fn(spec: ScanSpec, arrow_schema: pa.Schema):
     kernel = _Kernel(spec)
 
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
+        part = None
         carry = _empty_carry()
         n_total = 0
         first_key = None
@@ -296,6 +294,7 @@ def _make_summary_fn(spec: ScanSpec, arrow_schema: pa.Schema):
             if rb.num_rows == 0:
                 continue
             if n_total == 0:
+                part = rb.column(rb.schema.get_field_index(PART_COL))[0].as_py()
                 first_key = rb.column(rb.schema.get_field_index(spec.key))[0].as_py()
                 # pretend the partition continues a key whose state is unknown:
                 # one hypothesis per possible state after the first row
@@ -445,21 +444,17 @@ def _make_final_fn(spec: ScanSpec, carries_bc, out_names: list[str], lead_type:
         return pa.RecordBatch.from_arrays([cols[c] for c in out_names], names=out_names)
 
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        pdict = carries_bc.value.get(part)
-        if pdict is None:
-            return
-        pcar = _PartCarry(**pdict)
         carry = _Carry()
         pending = None
         first = True
+        pcar = None
         for rb in batches:
             if rb.num_rows == 0:
                 continue
             hyp = None
             if first:
+                part = rb.column(rb.schema.get_field_index(PART_COL))[0].as_py()
+                pcar = _PartCarry(**carries_bc.value[part])
                 first_key = rb.column(rb.schema.get_field_index(spec.key))[0].as_py()
                 if pcar.cont:
                     carry = _Carry(key=first_key, has_key=True, pos=pcar.pos,
@@ -489,22 +484,29 @@ def _make_final_fn(spec: ScanSpec, carries_bc, out_names: list[str], lead_type:
     return fn
 
 
+# Range index of a row's partition, stored with the rows: a task's own
+# partition number changes when later narrow operators (union, coalesce)
+# renumber partitions, the stored value does not.
+PART_COL = "_part"
+
+
 def order_rows(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Range-partition on (key, *order), sort within partitions, checkpoint.
 
     The partition count follows ``spark.sql.shuffle.partitions`` (AQE may
-    coalesce adjacent ranges, which keeps the order).
+    coalesce adjacent ranges, which keeps the order).  Adds ``_part``.
     """
     cols = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
-    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    return reliable_checkpoint(ranged)
+    ranged = df.drop(PART_COL).repartitionByRange(*cols).sortWithinPartitions(*cols)
+    return reliable_checkpoint(ranged.withColumn(PART_COL, F.spark_partition_id()))
 
 
 def ordered_scan(df: DataFrame, spec: ScanSpec, presorted: bool = False) -> DataFrame:
     """Run ``spec`` over ``df``; see the module docstring for the plan.
 
     ``presorted``: ``df`` is already the output of ``order_rows`` (or of a
-    narrow transformation of a previous scan) for the same key and order.
+    narrow transformation of a previous scan) for the same key and order,
+    with its ``_part`` column.  The output keeps ``_part`` for such chains.
     """
     spark = df.sparkSession
     ranged = df if presorted else order_rows(df, spec.key, spec.order)

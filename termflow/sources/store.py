@@ -136,7 +136,7 @@ def resolve_headers(uploads: DataFrame) -> DataFrame:
     return exploded.select("file_id", position.alias("position"), "header", logical.alias("logical"))
 
 
-def _row_checks(records: DataFrame) -> DataFrame:
+def row_checks(records: DataFrame) -> DataFrame:
     """Per-file row counts and the row-level audit checks (partial aggregation)."""
     sid = ustrip(F.col("student_id"))
     per = ustrip(F.col("period"))
@@ -149,13 +149,12 @@ def _row_checks(records: DataFrame) -> DataFrame:
     )
 
 
-def audited_files(uploads: DataFrame, records: DataFrame) -> DataFrame:
-    """Selected landing files with their audit outcome and supplied columns."""
-    sel = flag_source_files(uploads).filter("selected").select("file_id", "path")
-    cur = supplied_columns(current_files(uploads).select("file_id", "n_bytes", "headers"))
-    files = sel.join(cur, "file_id")
-    checks = _row_checks(records)
-    files = files.join(checks, "file_id", "left")
+def outcome_columns(files: DataFrame) -> DataFrame:
+    """Audit outcome of files carrying ``supplies``, ``n_bytes`` and the row checks.
+
+    The first failing rule wins: missing, empty, missing_columns, no_ppa,
+    bad_id, bad_period; otherwise ok.
+    """
     sup = F.col("supplies")
     missing = F.filter(
         F.array(*[F.when(sup[c].isNull(), F.lit(c)) for c in REQUIRED_COLUMNS]),
@@ -171,9 +170,10 @@ def audited_files(uploads: DataFrame, records: DataFrame) -> DataFrame:
         .when(F.coalesce(F.col("any_bad_period"), F.lit(False)), "bad_period")
         .otherwise("ok")
     )
+    keep = [c for c in files.columns if c not in ("supplies", "n_bytes", "headers", "n_rows", "any_bad_id",
+                                                  "any_bad_period")]
     return files.select(
-        "file_id",
-        "path",
+        *keep,
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
         missing.alias("missing_columns"),
         outcome.alias("outcome"),
@@ -183,6 +183,14 @@ def audited_files(uploads: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def audited_files(uploads: DataFrame, records: DataFrame) -> DataFrame:
+    """Selected landing files with their audit outcome and supplied columns."""
+    sel = flag_source_files(uploads).filter("selected").select("file_id", "path")
+    cur = supplied_columns(current_files(uploads).select("file_id", "n_bytes", "headers"))
+    files = sel.join(cur, "file_id").join(row_checks(records), "file_id", "left")
+    return outcome_columns(files)
+
+
 def audit_sources(uploads: DataFrame, records: DataFrame) -> DataFrame:
     """One audit outcome per selected landing file."""
     return audited_files(uploads, records).select("file_id", "path", "n_rows", "missing_columns", "outcome")
