@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading / trailing Unicode white space (tabs, no-break spaces, ...); Spark's
-# trim() only removes the ASCII space.  (?U) makes \s the Unicode class.
-_LEAD_WS = r"(?U)^\s+"
-_TRAIL_WS = r"(?U)\s+$"
+# The Unicode White_Space characters (tabs, line breaks, no-break and other
+# spaces); Spark's trim() only removes the ASCII space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Optional sign, digits, optional fraction: the accepted spelling of a period.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
@@ -21,9 +24,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 def ustrip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(
-        F.regexp_replace(c, _LEAD_WS, ""), _TRAIL_WS, ""
-    )
+    return F.btrim(c, F.lit(UNICODE_WHITE_SPACE))
 
 
 def nan_to_null(c: Column | str) -> Column:

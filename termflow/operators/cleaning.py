@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from termflow.functions.text import decimal_text_to_long, nan_to_null, ustrip
 from termflow.operators.ordered_scan import ScanSpec, ordered_scan
+from termflow.session import file_level, spread
 from termflow.sources.store import audited_files
 
 UNKNOWN_STATUS = "DESCONOCIDO"
@@ -44,7 +45,8 @@ def typed_records(files: DataFrame, records: DataFrame) -> DataFrame:
     the planner (AQE broadcasts it when small, and splits skewed files).
     """
     ok = files.filter(F.col("outcome") == "ok").select("file_id", "path", "has_ppp", "has_ppa", "has_status")
-    r = records.join(ok, "file_id")
+    raw = records.select("file_id", "row_num", "student_id", "period", "program", "ppp", "ppa", "status")
+    r = spread(raw).join(file_level(ok), "file_id")
     raw_ppp = nan_to_null(F.col("ppp"))
     raw_ppa = nan_to_null(F.col("ppa"))
     ppp = (
@@ -113,7 +115,7 @@ def status_value_map(uploads: DataFrame, records: DataFrame, files: DataFrame |
     """Each raw status text of cleaned files, its cleaned value and frequency."""
     files = (audited_files(uploads, records) if files is None else files).filter(
         (F.col("outcome") == "ok") & F.col("has_status"))
-    r = records.join(files.select("file_id"), "file_id")
+    r = records.select("file_id", "status").join(file_level(files.select("file_id")), "file_id")
     counts = r.groupBy(F.col("status").alias("raw")).agg(F.count(F.lit(1)).alias("n"))
     return counts.select("raw", normalize_status(F.col("raw"), F.lit(True)).alias("cleaned"), "n")
 

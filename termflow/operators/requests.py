@@ -117,7 +117,10 @@ def validation(parsed: Column) -> tuple[Column, Column, Column]:
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Status, error category, failing field and typed features per request row."""
-    p = requests.select("request_id", "received_at", parse_request_body(F.col("body")).alias("p"))
+    from termflow.session import spread
+
+    raw = spread(requests.select("request_id", "received_at", "body"))
+    p = raw.select("request_id", "received_at", parse_request_body(F.col("body")).alias("p"))
     status, error, field = validation(F.col("p"))
     ok = status == 200
     return p.select(

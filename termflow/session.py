@@ -46,6 +46,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+# File-level tables (one row per upload) are broadcast up to this many rows.
+MAX_FILE_ROWS_BROADCAST = 1_000_000
+
+
+def file_level(df: DataFrame) -> DataFrame:
+    """Broadcast a per-file table when its row count is within the bound.
+
+    Checkpointed tables carry no size statistics, so the planner cannot
+    judge them itself; beyond the bound a shuffle join (with AQE skew
+    handling) is left to the planner.
+    """
+    return bounded_broadcast(df, MAX_FILE_ROWS_BROADCAST)
+
+
 def get_or_create(app: str = "termflow", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs expect (AQE on, UTC, UI off)."""
     b = SparkSession.builder.appName(app)
@@ -59,3 +73,16 @@ def get_or_create(app: str = "termflow", master: str | None = None) -> SparkSess
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     return b.getOrCreate()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition a frame that has fewer partitions than cores.
+
+    A table stored as one large row group is read by a single task; large
+    inputs already have many splits, so nothing changes (and no shuffle is
+    added) for them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

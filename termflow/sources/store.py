@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termflow.functions.text import DECIMAL_PATTERN, ustrip
 from termflow.operators.ordered_scan import ScanSpec, ordered_scan
+from termflow.session import file_level, spread
 
 # Header aliases of each logical column, in priority order; matched exactly.
 COLUMN_ALIASES: dict[str, tuple[str, ...]] = {
@@ -142,6 +143,7 @@ def row_checks(records: DataFrame) -> DataFrame:
     per = ustrip(F.col("period"))
     bad_id = sid.isNull() | (sid == "")
     bad_period = per.isNull() | ~per.rlike(DECIMAL_PATTERN)
+    records = spread(records.select("file_id", "student_id", "period"))
     return records.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.bool_or(bad_id).alias("any_bad_id"),
@@ -199,7 +201,7 @@ def audit_sources(uploads: DataFrame, records: DataFrame) -> DataFrame:
 def quarantined_rows(audit: DataFrame, records: DataFrame) -> DataFrame:
     """Raw rows of files whose audit failed, tagged with the outcome."""
     bad = audit.filter(F.col("outcome") != "ok").select("file_id", "outcome")
-    return records.join(bad, "file_id")
+    return records.join(file_level(bad), "file_id")
 
 
 def write_audit(audit: DataFrame, records: DataFrame, out_dir: str) -> None:

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termflow.operators import automaton, cleaning
 from termflow.operators.ordered_scan import ScanSpec, ordered_scan
+from termflow.session import file_level
 from termflow.sources import store
 
 UPLOAD_SCHEMA = (
@@ -52,7 +53,7 @@ def _considered(uploads: DataFrame) -> DataFrame:
 def audit_each_file(uploads: DataFrame, records: DataFrame) -> DataFrame:
     """Audit outcome of every upload judged alone (no directory rule)."""
     files = store.supplied_columns(uploads.select("file_id", "path", "n_bytes", "headers", "uploaded_at"))
-    own = records.join(uploads.select("file_id"), "file_id", "left_semi")
+    own = records.join(file_level(uploads.select("file_id")), "file_id", "left_semi")
     return store.outcome_columns(files.join(store.row_checks(own), "file_id", "left"))
 
 
@@ -113,7 +114,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     latest = manifest.groupBy("path").agg(F.max(F.struct("uploaded_at", "file_id", "outcome")).alias("m"))
     current_ok = latest.filter(F.col("m.outcome") == "ok").select(F.col("m.file_id").alias("file_id"))
     rows = spark.read.schema(_trajectory_schema() + ", batch int").parquet(os.path.join(out_dir, "rows"))
-    return rows.join(current_ok, "file_id", "left_semi").select(*automaton.TRAJECTORY_COLUMNS)
+    return rows.join(file_level(current_ok), "file_id", "left_semi").select(*automaton.TRAJECTORY_COLUMNS)
 
 
 # ------------------------------------------------------------------ upsert
@@ -155,15 +156,16 @@ def upsert_batch(batch: DataFrame, batch_id: int, records: DataFrame, state_dir:
     new_sel = new_files.select("file_id").withColumn("_new", F.lit(True))
     changed = old_sel.join(new_sel, "file_id", "full_outer").filter(
         F.col("_old").isNull() | F.col("_new").isNull()).select("file_id")
-    affected = records.join(changed, "file_id", "left_semi").select(
+    affected = records.join(file_level(changed), "file_id", "left_semi").select(
         cleaning_id().alias("id")).distinct()
 
     audited = store.outcome_columns(new_files.join(
-        store.row_checks(records.join(new_files.select("file_id"), "file_id", "left_semi")), "file_id", "left"))
+        store.row_checks(records.join(file_level(new_files.select("file_id")), "file_id", "left_semi")), "file_id",
+        "left"))
     table_dir = os.path.join(state_dir, "trajectories")
     prev = _latest_version(spark, table_dir)
     ok = audited.filter(F.col("outcome") == "ok")
-    recs = records.join(ok.select("file_id"), "file_id", "left_semi")
+    recs = records.join(file_level(ok.select("file_id")), "file_id", "left_semi")
     recs = recs.withColumn("_id", cleaning_id()).join(affected.withColumnRenamed("id", "_id"), "_id", "left_semi")
     fresh = automaton.build_trajectories(cleaning.impute_grades(cleaning.typed_records(ok, recs.drop("_id"))))
     if prev is None:
