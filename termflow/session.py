@@ -82,6 +82,8 @@ def spread(df: DataFrame) -> DataFrame:
     inputs already have many splits, so nothing changes (and no shuffle is
     added) for them.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
