@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termflow.functions.checks import require_columns
 from termflow.operators.cleaning import CLEAN_COLUMNS, HISTORY_ORDER
 from termflow.operators.ordered_scan import ScanSpec, TransitionTable, ordered_scan
 
@@ -141,6 +142,7 @@ def label_trajectories(clean_ordered: DataFrame, rules: AcademicRules = DEFAULT_
     the clean columns plus ``path``.  Adds state, symbol, next_state,
     is_first and is_last.
     """
+    require_columns(clean_ordered, ("id", "period", "path", "row_num", "ppp", "ppa"), "the automaton")
     df = clean_ordered.withColumn("_cond", rules.condition_code())
     spec = ScanSpec(
         key="id",
@@ -190,7 +192,3 @@ def state_counts(traj: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_students")
     )
 
-
-def history_window():
-    """Window of one student's rows in history order (for small tables only)."""
-    return Window.partitionBy("id").orderBy(*HISTORY_ORDER)

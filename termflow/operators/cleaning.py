@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termflow.functions.checks import require_columns
 from termflow.functions.text import decimal_text_to_long, nan_to_null, ustrip
 from termflow.operators.ordered_scan import ScanSpec, ordered_scan
 from termflow.session import file_level, spread
@@ -19,6 +20,9 @@ from termflow.sources.store import audited_files
 
 UNKNOWN_STATUS = "DESCONOCIDO"
 
+# Columns of a raw landing row as read.
+RAW_COLUMNS = ("file_id", "row_num", "student_id", "period", "program", "ppp", "ppa", "status")
+
 CLEAN_COLUMNS = ("file_id", "row_num", "id", "period", "program", "ppp", "ppa", "source_state")
 
 # Total order of a student's rows.
@@ -44,6 +48,7 @@ def typed_records(files: DataFrame, records: DataFrame) -> DataFrame:
     ``files`` is the output of ``audited_files``; the join to it is left to
     the planner (AQE broadcasts it when small, and splits skewed files).
     """
+    require_columns(records, RAW_COLUMNS, "cleaning")
     ok = files.filter(F.col("outcome") == "ok").select("file_id", "path", "has_ppp", "has_ppa", "has_status")
     raw = records.select("file_id", "row_num", "student_id", "period", "program", "ppp", "ppa", "status")
     r = spread(raw).join(file_level(ok), "file_id")

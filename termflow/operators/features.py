@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termflow.functions.checks import require_columns
 from termflow.operators.cleaning import HISTORY_ORDER
 from termflow.operators.ordered_scan import ScanSpec, ordered_scan
 from termflow.session import bounded_broadcast, reliable_checkpoint
@@ -67,6 +68,8 @@ def encode_features(rows: DataFrame, codes: DataFrame) -> DataFrame:
 
 def samples(labelled: DataFrame, codes: DataFrame, check: bool = True) -> DataFrame:
     """Training samples with ``path`` and ``state`` kept for ordering and baselines."""
+    require_columns(labelled, ("file_id", "row_num", "path", "id", "period", "program", "ppp", "ppa", "state",
+                               "next_state"), "the training set")
     rows = labelled.filter(F.col("next_state").isNotNull()).select(
         "file_id", "row_num", "path", "id", "period", "program", "ppp", "ppa", "state", "next_state"
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termflow.functions.checks import require_columns
 from termflow.operators.cleaning import HISTORY_ORDER
 from termflow.operators.ordered_scan import PART_COL, ScanSpec, ordered_scan
 from termflow.session import reliable_checkpoint
@@ -26,6 +27,7 @@ def pair_counts(pairs: DataFrame, cur: str, nxt: str) -> DataFrame:
     The small count table is checkpointed so the emptiness check does not
     recompute the upstream plan.
     """
+    require_columns(pairs, (cur, nxt), "the Markov estimate")
     counts = (
         pairs.filter(F.col(cur).isNotNull() & F.col(nxt).isNotNull())
         .groupBy(cur, nxt)
