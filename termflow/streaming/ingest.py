@@ -164,6 +164,10 @@ def upsert_batch(batch: DataFrame, batch_id: int, records: DataFrame, state_dir:
         "left"))
     table_dir = os.path.join(state_dir, "trajectories")
     prev = _latest_version(spark, table_dir)
+    batch_files = batch.select("file_id")
+    failed = audited.join(file_level(batch_files), "file_id", "left_semi").filter(F.col("outcome") != "ok")
+    store.quarantined_rows(failed, records).write.mode("overwrite").parquet(
+        os.path.join(state_dir, "quarantine", f"batch={batch_id}"))
     ok = audited.filter(F.col("outcome") == "ok")
     recs = records.join(file_level(ok.select("file_id")), "file_id", "left_semi")
     recs = recs.withColumn("_id", cleaning_id()).join(affected.withColumnRenamed("id", "_id"), "_id", "left_semi")
