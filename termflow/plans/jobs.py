@@ -361,6 +361,12 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def top_predicted_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most probable next states of every successfully scored request."""
+    scored = score_requests(spark, data_dir).filter("status = 200")
+    return model.top_states(scored.select("request_id", "received_at", "probabilities"), k=3)
+
+
 # ------------------------------------------------------------------ plans
 
 
