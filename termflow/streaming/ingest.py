@@ -159,9 +159,13 @@ def upsert_batch(batch: DataFrame, batch_id: int, records: DataFrame, state_dir:
     affected = records.join(file_level(changed), "file_id", "left_semi").select(
         cleaning_id().alias("id")).distinct()
 
-    audited = store.outcome_columns(new_files.join(
-        store.row_checks(records.join(file_level(new_files.select("file_id")), "file_id", "left_semi")), "file_id",
-        "left"))
+    # Row checks of this batch's uploads only; earlier batches' checks are kept.
+    checks_dir = os.path.join(state_dir, "row_checks")
+    own = records.join(file_level(batch.select("file_id")), "file_id", "left_semi")
+    store.row_checks(own).write.mode("overwrite").parquet(os.path.join(checks_dir, f"batch={batch_id}"))
+    checks = spark.read.schema("file_id bigint, n_rows bigint, any_bad_id boolean, any_bad_period boolean, batch int")\
+        .parquet(checks_dir).filter(F.col("batch") <= batch_id).drop("batch")
+    audited = store.outcome_columns(new_files.join(checks, "file_id", "left"))
     table_dir = os.path.join(state_dir, "trajectories")
     prev = _latest_version(spark, table_dir)
     batch_files = batch.select("file_id")
@@ -176,7 +180,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, records: DataFrame, state_dir:
         merged = fresh
     else:
         kept = spark.read.parquet(prev).join(affected, "id", "left_anti")
-        kept = kept.join(ok.select("file_id"), "file_id", "left_semi")
+        kept = kept.join(file_level(ok.select("file_id")), "file_id", "left_semi")
         merged = kept.unionByName(fresh)
     merged.select(*automaton.TRAJECTORY_COLUMNS).write.mode("overwrite").parquet(
         os.path.join(table_dir, f"v={batch_id:09d}"))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck_query
+from oracle_helpers import assert_same_rows, duck_query
 from termflow.operators import cleaning_sql, evaluation_sql, features_sql, requests_sql
 from termflow.plans import jobs
 from termflow.sources import reports_sql, store_sql

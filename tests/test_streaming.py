@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from oracle_helpers import assert_same_rows
 from termflow.operators import automaton, cleaning, model, requests
 from termflow.plans import jobs
 from termflow.streaming import ingest, scoring
