@@ -41,4 +41,4 @@ def is_decimal_text(c: Column) -> Column:
 def decimal_text_to_long(c: Column) -> Column:
     """Parse an optionally signed decimal numeral, truncating its fraction."""
     int_part = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1)
-    return F.when(is_decimal_text(c), int_part.cast("long"))
+    return F.when(is_decimal_text(c), int_part.try_cast("long"))

@@ -48,7 +48,7 @@ def load_metric_reports(reports: DataFrame) -> DataFrame:
         F.when(valid, F.coalesce(v["accuracy_test"], v["accuracy"], F.lit(0.0))).alias("accuracy_test"),
         F.when(valid, F.coalesce(r["precision_macro"], F.lit(0.0))).alias("precision_macro"),
         F.when(valid, F.coalesce(r["recall_macro"], F.lit(0.0))).alias("recall_macro"),
-        F.when(valid, F.coalesce(r["n_muestras_test"].cast("long"), F.lit(0).cast("long"))).alias("n_test"),
+        F.when(valid, F.coalesce(r["n_muestras_test"].try_cast("long"), F.lit(0).cast("long"))).alias("n_test"),
     )
 
 
@@ -120,7 +120,7 @@ def report_confusion_metrics(reports: DataFrame) -> DataFrame:
 
     return q.select(
         "report_id",
-        F.col("n").cast("long").alias("n"),
+        F.col("n").try_cast("long").alias("n"),
         (F.aggregate(F.col("x"), F.lit(0.0), lambda a, s: a + s["tp"]) / F.col("n")).alias("accuracy"),
         mean_of("p").alias("precision_macro"),
         mean_of("r").alias("recall_macro"),
