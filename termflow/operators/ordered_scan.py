@@ -149,7 +149,6 @@ class _Carry:
     # state after the last row, one entry per hypothesis about the state after
     # the partition's first row (summary pass) or a single entry (final pass)
     state: np.ndarray | None = None
-    hyp_open: bool = False  # still in the partition's first (hypothetical) segment
 
 
 class _Kernel:
@@ -162,11 +161,12 @@ class _Kernel:
 
     # one batch -------------------------------------------------------------
     def batch(self, rb: pa.RecordBatch, carry: _Carry, hyp: np.ndarray | None):
-        """Process a batch; returns (new columns, new carry).
+        """Process one batch given the carry of the rows before it.
 
-        ``hyp``: when the batch's first row continues the key of ``carry``,
-        the states entering that continuation, one per hypothesis; ``None``
-        uses ``carry.state``.
+        Returns (new columns, carry after the batch, first-row flags, whether
+        the batch's first row continues the carry's key).  ``hyp``: for a
+        continuing first row, the possible states after it, one per
+        hypothesis (summary pass); ``None`` derives it from ``carry.state``.
         """
         spec = self.spec
         n = rb.num_rows
@@ -193,7 +193,7 @@ class _Kernel:
             pos = idx - seg_start + np.where(in_cont, carry.pos, 0)
             out["pos"] = pos
 
-        states = symbols = None
+        states = None
         n_hyp = 1
         if spec.automaton is not None:
             cond = rb.column(rb.schema.get_field_index(spec.condition))
@@ -217,12 +217,8 @@ class _Kernel:
             prev = np.empty((n, n_hyp), dtype=np.int64)
             prev[1:] = states[:-1]
             prev[0] = entering if cont else 0
-            code = np.where(new_seg, self.first_code, pc.fill_null(cond, 0).to_numpy(zero_copy_only=False))
-            if cont and hyp is None:
-                # first row continues: its symbol depends on the state before it
-                symbols = self.sym[code[:, None], prev]
-            else:
-                symbols = self.sym[code[:, None], prev]
+            # a row's symbol depends on its condition and the state before it
+            symbols = self.sym[f[:, None], prev]
             out["_state_h"] = states
             out["_symbol_h"] = symbols
 
@@ -246,14 +242,9 @@ class _Kernel:
             nc.state = states[n - 1].copy()
             if not same_seg_as_carry:
                 nc.state = nc.state[:1]
-        nc.hyp_open = carry.hyp_open and same_seg_as_carry
         return out, nc, is_first, cont
 
 
-def _empty_carry() -> _Carry:
-    return _Carry()
-
-
 # ---------------------------------------------------------------- operator
 
 
@@ -284,7 +275,7 @@ def _make_summary_fn(spec: ScanSpec, arrow_schema: pa.Schema):
 
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = None
-        carry = _empty_carry()
+        carry = _Carry()
         n_total = 0
         first_key = None
         first_cond = None
@@ -298,7 +289,7 @@ def _make_summary_fn(spec: ScanSpec, arrow_schema: pa.Schema):
                 first_key = rb.column(rb.schema.get_field_index(spec.key))[0].as_py()
                 # pretend the partition continues a key whose state is unknown:
                 # one hypothesis per possible state after the first row
-                carry = _Carry(key=first_key, has_key=True, pos=0, hyp_open=True)
+                carry = _Carry(key=first_key, has_key=True, pos=0)
                 if spec.automaton is not None:
                     c0 = rb.column(rb.schema.get_field_index(spec.condition))[0].as_py()
                     first_cond = int(c0 or 0)
