@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termflow.functions.checks import require_columns
 from termflow.operators.cleaning import CLEAN_COLUMNS, HISTORY_ORDER
-from termflow.operators.ordered_scan import ScanSpec, TransitionTable, ordered_scan
+from termflow.operators.ordered_scan import PART_COL, ScanSpec, TransitionTable, ordered_scan
 
 FIRST_STATE = "Primera vez en una carrera"
 FIRST_SYMBOL = "n"
@@ -116,20 +116,26 @@ class AcademicRules:
 DEFAULT_RULES = AcademicRules()
 
 
-def classify_periods(clean: DataFrame, rules: AcademicRules = DEFAULT_RULES) -> DataFrame:
+def classify_periods(labelled: DataFrame, rules: AcademicRules = DEFAULT_RULES) -> DataFrame:
     """Grade condition of each clean row and whether it lies in the id's first period.
 
-    The first period is a grouped min joined back on id; AQE's skew-join
-    handling splits the placeholder id's partition.
+    ``labelled`` is the output of ``label_trajectories`` (history order, first
+    rows flagged).  Rows are sorted by period within an id, so the first row
+    holds the smallest period; forward-filling it along the id (a presorted
+    scan, no shuffle) gives every row its id's first period.
     """
-    first = clean.groupBy("id").agg(F.min("period").alias("first_p"))
-    return clean.join(first, "id").select(
+    require_columns(labelled, ("id", "period", "is_first", PART_COL), "the period classification")
+    marked = labelled.withColumn("_first_p", F.when(F.col("is_first"), F.col("period").cast("double")))
+    spec = ScanSpec(key="id", order=HISTORY_ORDER, fills=("_first_p",), fill_default=None,
+                    drop=("is_first", "is_last"))
+    filled = ordered_scan(marked, spec, presorted=True)
+    return filled.select(
         "file_id",
         "row_num",
         "id",
         "period",
         rules.condition().alias("condition"),
-        (F.col("period") == F.col("first_p")).alias("first_period"),
+        (F.col("period").cast("double") == F.col("_first_p")).alias("first_period"),
     )
 
 

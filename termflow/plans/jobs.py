@@ -151,7 +151,7 @@ def _labelled(spark, data_dir):
 
 
 def classify_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return automaton.classify_periods(_clean_ordered(spark, data_dir))
+    return automaton.classify_periods(_labelled(spark, data_dir))
 
 
 def build_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:

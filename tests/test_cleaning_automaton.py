@@ -161,6 +161,6 @@ def test_classify_periods_flags_every_row_of_the_first_period(spark):
             (1, 3, "a", "202020", "P", 1.0, 1.0, None, None)]
     uploads, recs = _store(spark, rows)
     got = {r.row_num: (r.condition, r.first_period)
-           for r in automaton.classify_periods(cleaning.clean_ordered(uploads, recs)).collect()}
+           for r in automaton.classify_periods(automaton.label_trajectories(cleaning.clean_ordered(uploads, recs))).collect()}
     assert got == {1: ("recuperacion", True), 2: ("pap", True), 3: ("exclusion", False)}
-    assert automaton.classify_periods(cleaning.clean_ordered(uploads, recs)).filter(F.col("first_period")).count() == 2
+    assert automaton.classify_periods(automaton.label_trajectories(cleaning.clean_ordered(uploads, recs))).filter(F.col("first_period")).count() == 2

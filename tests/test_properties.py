@@ -58,3 +58,9 @@ def test_labelled_plan_has_no_exchange_after_the_ordering(spark, data_root):
     plan = automaton.label_trajectories(clean)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_period_classification_needs_no_shuffle(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    plan = automaton.classify_periods(jobs._labelled(spark, d))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
