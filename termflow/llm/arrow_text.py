@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CODEC = "zstd"
+_CODEC = pa.Codec("zstd", compression_level=9)
 
 
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +47,7 @@ def pack(*arrays: np.ndarray) -> bytes:
         a = np.ascontiguousarray(a)
         planes = a.view(np.uint8).reshape(len(a), -1).T if len(a) else np.zeros((0, 0), np.uint8)
         raw = np.ascontiguousarray(planes).tobytes()
-        body = pa.compress(raw, codec=_CODEC, asbytes=True) if raw else b""
+        body = _CODEC.compress(raw, asbytes=True) if raw else b""
         parts.append(np.array([len(a), a.dtype.itemsize, len(body)], np.int64).tobytes() + body)
     return b"".join(parts)
 
@@ -59,7 +59,7 @@ def unpack(value: bytes, *dtypes) -> list[np.ndarray]:
         n, width, size = np.frombuffer(value, np.int64, 3, at)
         at += 24
         if n:
-            raw = pa.decompress(value[at: at + size], int(n * width), codec=_CODEC, asbytes=True)
+            raw = _CODEC.decompress(value[at: at + size], int(n * width), asbytes=True)
             planes = np.frombuffer(raw, np.uint8).reshape(int(width), int(n))
             out.append(np.ascontiguousarray(planes.T).view(dtype).ravel())
         else:
@@ -73,3 +73,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     before = np.cumsum(lengths) - lengths
     return np.arange(total) + np.repeat(starts - before, lengths)
+
+
+def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rows: int = 20_000) -> np.ndarray:
+    """The values of all ranges one after the other, indexed for some ranges at a time."""
+    ends = np.cumsum(lengths)
+    out = np.empty(int(ends[-1]) if len(ends) else 0, data.dtype)
+    for i in range(0, len(starts), rows):
+        part = slice(i, i + rows)
+        out[ends[i] - lengths[i]: ends[part][-1]] = data[ranges(starts[part], lengths[part])]
+    return out

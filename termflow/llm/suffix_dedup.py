@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflow.llm.arrow_text import flat_text, pack, ranges, slices, unpack
+from termflow.llm.arrow_text import flat_text, gather, pack, ranges, slices, unpack
 
 WINDOW = 50
 ANCHOR = 8
@@ -130,7 +130,7 @@ class Fragments:
         self.at = np.cumsum(size) - size  # of each fragment in the text
 
     def take(self, rows: np.ndarray) -> "Fragments":
-        text = self.text[ranges(self.at[rows], self.count[rows] + self.window - 1)]
+        text = gather(self.text, self.at[rows], self.count[rows] + self.window - 1)
         return Fragments(self.doc[rows], self.start[rows], self.count[rows], self.anchor[rows], text, self.window)
 
     def whole_copies(self) -> np.ndarray:
@@ -189,7 +189,7 @@ def _cut(splitters: np.ndarray, window: int):
             data, offsets = flat_text(b.column("text"))
             text, start, count, anchor, key = find_anchors(data, offsets, window)
             fragments = Fragments(
-                ids[text], start - offsets[text], count, anchor - start, data[ranges(start, count + window - 1)], window
+                ids[text], start - offsets[text], count, anchor - start, gather(data, start, count + window - 1), window
             )
             # copies inside the batch are settled here: only the first document's fragment travels
             first = fragments.whole_copies()
@@ -237,24 +237,34 @@ def _repeats(window: int):
     return run
 
 
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text for the way to its spans."""
+    codec = pa.Codec("zstd", compression_level=3)
+    for b in batches:
+        texts = [t or b"" for t in b.column("text").cast(pa.binary()).to_pylist()]
+        packed = pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())
+        columns = [b.column("id"), b.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()), packed]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "doc_id", "n_bytes", "packed"])
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the spans (pairs of first byte and end) out of each text."""
+    codec = pa.Codec("zstd")
     for b in batches:
         removed, spans, kept = [], [], []
-        for text, found in zip(b.column("text").cast(pa.binary()).to_pylist(), b.column("spans").to_pylist()):
-            text = text or b""
+        for packed, size, found in zip(*(b.column(c).to_pylist() for c in ("packed", "n_bytes", "spans"))):
+            text = codec.decompress(packed, size, asbytes=True) if size else b""
             if not found:
                 removed.append(0), spans.append(0), kept.append(text)
                 continue
-            pairs = np.minimum(np.frombuffer(b"".join(found), np.int64).reshape(-1, 2), len(text))
-            depth = np.bincount(pairs[:, 0], minlength=len(text) + 1) - np.bincount(pairs[:, 1], minlength=len(text) + 1)
+            pairs = np.minimum(np.frombuffer(b"".join(found), np.int64).reshape(-1, 2), size)
+            depth = np.bincount(pairs[:, 0], minlength=size + 1) - np.bincount(pairs[:, 1], minlength=size + 1)
             keep = np.cumsum(depth)[:-1] == 0
-            removed.append(int(len(keep) - keep.sum()))
+            removed.append(int(size - keep.sum()))
             spans.append(int((np.diff(keep.astype(np.int8), prepend=1) == -1).sum()))
             kept.append(np.frombuffer(text, np.uint8)[keep].tobytes())
-        out = [b.column(c) for c in b.schema.names if c not in ("text", "spans")]
-        out += [pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
-        yield pa.RecordBatch.from_arrays(out, [*(c for c in b.schema.names if c not in ("text", "spans")), "n_removed", "n_spans", "kept"])
+        out = [b.column("id"), b.column("n_bytes"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
+        yield pa.RecordBatch.from_arrays(out, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def sample_splitters(documents: DataFrame, window: int) -> np.ndarray:
@@ -291,7 +301,6 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     fragments = texts.mapInArrow(_cut(sample_splitters(texts, window), window), "bucket int, value binary")
     spans = fragments.groupBy("bucket").applyInPandas(_repeats(window), "doc_id long, spans binary")
     found = spans.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))  # bounded by the document's own length
-    joined = rows.join(found, "doc_id", "left").select(
-        F.col("id").alias("doc_id"), F.octet_length("text").cast("long").alias("n_bytes"), "text", "spans"
-    )
+    packed = rows.mapInArrow(_squeeze, "id long, doc_id long, n_bytes long, packed binary")
+    joined = packed.join(found, "doc_id", "left")
     return joined.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
