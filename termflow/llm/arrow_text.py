@@ -9,13 +9,25 @@ token.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CODEC = pa.Codec("zstd", compression_level=9)
+_LEVEL = 9
+
+
+def worker_cache(name: str) -> dict:
+    """A dictionary that the tasks of one Python worker share.
+
+    Functions travel to the workers by value, so their own module's variables
+    start anew with each task; a module registered in the worker does not.
+    """
+    shared = sys.modules.setdefault("termflow_worker_cache", types.ModuleType("termflow_worker_cache"))
+    return vars(shared).setdefault(name, {})
 
 
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,24 +54,24 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int) -> Iter
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays in one compressed value; bytes of equal significance lie together."""
-    parts = []
+    codec, parts = pa.Codec("zstd", compression_level=_LEVEL), []
     for a in arrays:
         a = np.ascontiguousarray(a)
         planes = a.view(np.uint8).reshape(len(a), -1).T if len(a) else np.zeros((0, 0), np.uint8)
         raw = np.ascontiguousarray(planes).tobytes()
-        body = _CODEC.compress(raw, asbytes=True) if raw else b""
+        body = codec.compress(raw, asbytes=True) if raw else b""
         parts.append(np.array([len(a), a.dtype.itemsize, len(body)], np.int64).tobytes() + body)
     return b"".join(parts)
 
 
 def unpack(value: bytes, *dtypes) -> list[np.ndarray]:
     """The arrays that ``pack`` put into ``value``."""
-    out, at = [], 0
+    codec, out, at = pa.Codec("zstd"), [], 0
     for dtype in dtypes:
         n, width, size = np.frombuffer(value, np.int64, 3, at)
         at += 24
         if n:
-            raw = _CODEC.decompress(value[at: at + size], int(n * width), asbytes=True)
+            raw = codec.decompress(value[at: at + size], int(n * width), asbytes=True)
             planes = np.frombuffer(raw, np.uint8).reshape(int(width), int(n))
             out.append(np.ascontiguousarray(planes.T).view(dtype).ravel())
         else:

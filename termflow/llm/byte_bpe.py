@@ -20,15 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflow.llm.arrow_text import ranges
+from termflow.llm.arrow_text import gather, worker_cache
 
 #: How texts are cut into pre-tokens before merging; a property of the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens whose ids a Python worker remembers.
 CACHED_TOKENS = 700_000
 
-_CODECS: dict[bytes, "Codec"] = {}
-
 
 def read_ranks(path: str) -> list[bytes]:
     """The vocabulary's byte strings in rank order, from lines of base64 text and rank."""
@@ -110,7 +108,7 @@ class Codec:
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` stand for."""
-        return self.bytes[ranges(self.starts[ids], self.lengths[ids])].tobytes()
+        return gather(self.bytes, self.starts[ids], self.lengths[ids]).tobytes()
 
 
 def _is_text(token: bytes) -> bool:
@@ -132,8 +130,8 @@ def encode_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
     model = sentencepiece_model(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hashlib.sha256(model).digest()
-        codec = _CODECS.get(key) or _CODECS.setdefault(key, Codec(vocabulary, model))
+        codecs, key = worker_cache("codecs"), hashlib.sha256(model).digest()
+        codec = codecs.get(key) or codecs.setdefault(key, Codec(vocabulary, model))
         for b in batches:
             for i in range(0, len(b), 500):  # the output of a few hundred texts at a time
                 part = b.slice(i, 500)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termflow.llm.arrow_text import worker_cache
 from termflow.operators.ordered_scan import ScanSpec, ordered_scan
 from termflow.session import reliable_checkpoint
 
@@ -27,8 +28,6 @@ END_ID = 1
 #: Words whose ids a Python worker remembers.
 CACHED_WORDS = 1_200_000
 
-_WORD_IDS: dict[str, dict[str, bytes]] = {}
-
 
 def _spaces(text: str) -> str:
     for c in "\t\n\v\f\r":
@@ -44,7 +43,7 @@ def _tokenise(tokenizer_json: str, capacity: int, end_id: int):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        known = _WORD_IDS.setdefault(str(hash(tokenizer_json)), {})
+        known = worker_cache(f"word ids {zlib.crc32(tokenizer_json.encode())}")
         for b in batches:
             # no token spans white space, so words are encoded once and remembered
             texts = [_spaces(t or "").split(" ") for t in b.column("text").to_pylist()]
