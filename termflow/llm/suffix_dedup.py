@@ -29,8 +29,8 @@ from termflow.llm.arrow_text import flat_text, gather, pack, ranges, slices, unp
 WINDOW = 50
 ANCHOR = 8
 #: Text handled at once by a task, and the text whose fragments one partition gets.
-CHUNK_BYTES = 8 << 20
-PARTITION_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
+PARTITION_BYTES = 8 << 20
 #: Documents that the splitters are drawn from.
 SPLITTER_DOCUMENTS = 2_000
 
