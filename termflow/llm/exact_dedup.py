@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termflow.llm.arrow_text import slices
 from termflow.session import reliable_checkpoint
 
 BLOCK_BYTES = 16_384
@@ -38,7 +39,7 @@ _NAMED = f"{_PLACE_SQL}, name long"
 def _cut(block_bytes: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        for b in batches:
+        for b in slices(batches, "text", 8 << 20):
             blocks: dict[bytes, list[tuple]] = {}
             for doc_id, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist()):
                 text = text or ""

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from termflow.llm.arrow_text import flat_text, pack, slices, unpack
 from termflow.session import reliable_checkpoint
 
-CHUNK_BYTES = 16 << 20
-PARTITION_BYTES = 24 << 20
+CHUNK_BYTES = 6 << 20
+PARTITION_BYTES = 12 << 20
 #: Words whose unigram counts all tasks know.
 SHARED_WORDS = 1_000_000
 ROUNDS = 25

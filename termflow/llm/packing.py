@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflow.llm.arrow_text import worker_cache
+from termflow.llm.arrow_text import slices, worker_cache
 from termflow.operators.ordered_scan import ScanSpec, ordered_scan
 from termflow.session import reliable_checkpoint
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Words whose ids a Python worker remembers.
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 1_000_000
 
 
 def _spaces(text: str) -> str:
@@ -44,7 +44,7 @@ def _tokenise(tokenizer_json: str, capacity: int, end_id: int):
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         known = worker_cache(f"word ids {zlib.crc32(tokenizer_json.encode())}")
-        for b in batches:
+        for b in slices(batches, "text", 4 << 20):
             # no token spans white space, so words are encoded once and remembered
             texts = [_spaces(t or "").split(" ") for t in b.column("text").to_pylist()]
             if len(known) > CACHED_WORDS:
