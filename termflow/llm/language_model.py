@@ -31,7 +31,7 @@ from termflow.session import reliable_checkpoint
 CHUNK_BYTES = 6 << 20
 PARTITION_BYTES = 12 << 20
 #: Words whose unigram counts all tasks know.
-SHARED_WORDS = 1_000_000
+SHARED_WORDS = 300_000
 ROUNDS = 25
 
 TRAIN, TUNE, HELD_OUT = 0, 1, 2
@@ -126,11 +126,11 @@ def count_unigrams(rows: DataFrame, shared: int = SHARED_WORDS) -> Unigrams:
         if room < 0:
             break
         least = r["n"]
-    table = counted.filter(F.col("n") >= least).toPandas()
-    words = table["word"].to_numpy(np.int64).view(np.uint64) & _UPPER
+    table = counted.filter(F.col("n") >= least).toArrow()
+    words = table["word"].to_numpy().view(np.uint64) & _UPPER
     order = np.argsort(words)
     return Unigrams(
-        words[order], table["n"].to_numpy(np.int64)[order], table["train"].to_numpy(np.int64)[order],
+        words[order], table["n"].to_numpy()[order], table["train"].to_numpy()[order],
         sum(r["n"] * r["words"] for r in levels), sum(r["train"] for r in levels), sum(r["words"] for r in levels),
     )
 
