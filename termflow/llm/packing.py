@@ -29,10 +29,10 @@ END_ID = 1
 CACHED_WORDS = 1_000_000
 
 
-def _spaces(text: str) -> str:
-    for c in "\t\n\v\f\r":
-        text = text.replace(c, " ")
-    return text
+def _words(text: str) -> list[bytes]:
+    """Words as the tokenizer sees them; it ignores case, but not that of special tokens."""
+    raw = text.encode()
+    return (raw if b"<|" in raw else raw.lower()).split()
 
 
 def _tokenise(tokenizer_json: str, capacity: int, end_id: int):
@@ -46,13 +46,13 @@ def _tokenise(tokenizer_json: str, capacity: int, end_id: int):
         known = worker_cache(f"word ids {zlib.crc32(tokenizer_json.encode())}")
         for b in slices(batches, "text", 4 << 20):
             # no token spans white space, so words are encoded once and remembered
-            texts = [_spaces(t or "").split(" ") for t in b.column("text").to_pylist()]
+            texts = [_words(t or "") for t in b.column("text").to_pylist()]
             if len(known) > CACHED_WORDS:
                 known.clear()
             new = list(set().union(*texts).difference(known))
             for i in range(0, len(new), 20_000):
                 part = new[i: i + 20_000]
-                found = tokenizer.encode_batch(part, add_special_tokens=False)
+                found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
                 known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
             rows = []
             for doc_id, words in zip(b.column("doc_id").to_pylist(), texts):
