@@ -198,3 +198,19 @@ def state_counts(traj: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_students")
     )
 
+
+
+def cohort_outcomes(labelled: DataFrame) -> DataFrame:
+    """Per entry cohort and state: how many students ever reached it, and after how many rows."""
+    rows = ordered_scan(
+        labelled.select("id", "period", "path", "row_num", "file_id", "state"),
+        ScanSpec(key="id", order=("period", "path", "row_num", "file_id"), position=True),
+    )
+    first = rows.groupBy("id", "state").agg(F.min("pos").alias("steps"))
+    entry = rows.filter("pos = 0").select("id", F.col("period").alias("cohort"))
+    sizes = entry.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    reached = first.join(entry, "id").groupBy("cohort", "state").agg(
+        F.count(F.lit(1)).alias("n_reached"), F.avg("steps").alias("mean_steps")
+    )
+    share = (F.col("n_reached") / F.col("cohort_size")).alias("share")
+    return reached.join(sizes, "cohort").select("cohort", "state", "cohort_size", "n_reached", share, "mean_steps")

@@ -168,7 +168,7 @@ def encode_programs(clean: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     from termflow.session import bounded_broadcast
 
-    codes = catalogue.select(
+    codes = catalogue.select("name").distinct().select(
         F.col("name").alias("program"),
         (F.row_number().over(_name_order()) - 1).cast("int").alias("program_code"),
     )

@@ -101,3 +101,23 @@ def events_markov(events: DataFrame) -> DataFrame:
     paired = ordered_scan(ev, spec)
     counts = pair_counts(paired, "event_type", "next_event_type")
     return with_probability(counts, "event_type").select("event_type", "next_event_type", "n", "probability")
+
+
+def state_forecast(current: DataFrame, states: DataFrame, probabilities: DataFrame, steps: int = 8) -> DataFrame:
+    """Expected students in each state over the next ``steps`` recorded periods.
+
+    ``current`` has each student's state; ``states`` every state to report.
+    Only counts by state reach the driver.  A state that nobody was seen to
+    leave keeps its students.
+    """
+    count = dict(current.groupBy("state").count().collect())
+    names = sorted(r[0] for r in states.select("state").distinct().collect())
+    moves: dict[str, dict[str, float]] = {s: {} for s in names}
+    for r in probabilities.collect():
+        moves[r["state"]][r["next_state"]] = r["probability"]
+    now = {s: float(count.get(s, 0)) for s in names}
+    rows = []
+    for step in range(steps + 1):
+        rows += [(step, s, now[s]) for s in names]
+        now = {s: sum(now[o] * (moves[o].get(s, 0.0) if moves[o] else float(o == s)) for o in names) for s in names}
+    return current.sparkSession.createDataFrame(rows, "step int, state string, expected_students double")

@@ -46,7 +46,11 @@ def _describe(present: bool, v) -> dict:
     if isinstance(v, bool):
         d.update(kind="bool", num=float(v), int_value=int(v), whole=True)
     elif isinstance(v, int):
-        d.update(kind="number", num=float(v), whole=True,
+        try:
+            num = float(v)
+        except OverflowError:  # more digits than a double holds
+            num = math.inf if v > 0 else -math.inf
+        d.update(kind="number", num=num, whole=True,
                  int_value=v if _LONG_MIN <= v <= _LONG_MAX else None)
     elif isinstance(v, float):
         whole = (not math.isnan(v)) and (not math.isinf(v)) and v.is_integer()
@@ -54,7 +58,8 @@ def _describe(present: bool, v) -> dict:
         d.update(kind="number", num=None if math.isnan(v) else v, whole=whole, int_value=iv,
                  is_nan=math.isnan(v))
     elif isinstance(v, str):
-        d.update(kind="string", text=v)
+        # a lone surrogate is legal in JSON but not in a table
+        d.update(kind="string", text=v.encode("utf-8", "replace").decode())
     elif v is None:
         d.update(kind="null")
     elif isinstance(v, list):
@@ -85,6 +90,10 @@ def parse_request_body(body: pd.Series) -> pd.DataFrame:
     })
 
 
+# One decoding per body: a deterministic function is run again for every filter above it.
+parse_request_body = parse_request_body.asNondeterministic()
+
+
 def _is_numeric(f: Column) -> Column:
     return f["kind"].isin("number", "bool")
 
@@ -115,20 +124,27 @@ def validation(parsed: Column) -> tuple[Column, Column, Column]:
     return status, error, field
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Status, error category, failing field and typed features per request row."""
+def _validated(requests: DataFrame) -> DataFrame:
+    """Requests with status, error, failing field and the decoded body ``p``."""
     from termflow.session import spread
 
     raw = spread(requests.select("request_id", "received_at", "body"))
     p = raw.select("request_id", "received_at", parse_request_body(F.col("body")).alias("p"))
     status, error, field = validation(F.col("p"))
-    ok = status == 200
     return p.select(
+        "request_id", "received_at", status.cast("int").alias("status"), error.alias("error"), field.alias("field"), "p"
+    )
+
+
+def validate_requests(requests: DataFrame) -> DataFrame:
+    """Status, error category, failing field and typed features per request row."""
+    ok = F.col("status") == 200
+    return _validated(requests).select(
         "request_id",
         "received_at",
-        status.cast("int").alias("status"),
-        error.alias("error"),
-        field.alias("field"),
+        "status",
+        "error",
+        "field",
         F.when(ok, F.col("p.PPP.num")).alias("ppp"),
         F.when(ok, F.col("p.PPA.num")).alias("ppa"),
         F.when(ok, F.col("p.ESTADO_ACTUAL_ENCODED.int_value")).alias("state_code"),
@@ -150,7 +166,6 @@ _DEC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 def coerce_request_codes(requests: DataFrame, codes: DataFrame) -> DataFrame:
     """Lenient integer codes for the two code fields (numbers, numerals, labels)."""
     from termflow.functions.text import ustrip
-    from termflow.session import bounded_broadcast
 
     p = requests.select("request_id", "received_at", parse_request_body(F.col("body")).alias("p")).filter(
         (F.col("p.parse") == "object")
@@ -172,13 +187,13 @@ def coerce_request_codes(requests: DataFrame, codes: DataFrame) -> DataFrame:
     )
     txt = F.col("v.text")
     keyed = long_rows.withColumn("key", F.when(F.col("v.kind") == "string", F.lower(ustrip(txt))))
-    joined = keyed.join(bounded_broadcast(lookup, 1_000_000), ["kind", "key"], "left")
+    joined = keyed.join(lookup, ["kind", "key"], "left")
     num_code = F.when(F.col("v.whole"), F.col("v.int_value"))
-    bare = F.regexp_replace(txt, r"^\s+|\s+$", "")
-    int_text = F.when(txt.rlike(_INT_TEXT), bare.try_cast("decimal(38,0)").try_cast("long"))
-    dec_text = F.when(txt.rlike(_DEC_TEXT), bare.try_cast("double"))
+    bare = ustrip(txt)
+    int_text = F.when(bare.rlike(_INT_TEXT), bare.try_cast("decimal(38,0)").try_cast("long"))
+    dec_text = F.when(bare.rlike(_DEC_TEXT), bare.try_cast("double"))
     dec_trunc = F.when(
-        dec_text.isNotNull() & (F.abs(dec_text) < 9.2e18), F.when(dec_text < 0, F.ceil(dec_text)).otherwise(F.floor(dec_text)).cast("long")
+        (dec_text >= -(2.0**63)) & (dec_text < 2.0**63), F.when(dec_text < 0, F.ceil(dec_text)).otherwise(F.floor(dec_text)).cast("long")
     )
     str_code = F.coalesce(int_text, dec_trunc, F.col("label_code"))
     code = (
@@ -194,22 +209,17 @@ def score_requests(requests: DataFrame, model: PipelineModel, labels: list[str])
     """One response per request row; the model sees only the valid rows' features."""
     from termflow.operators.model import MODEL_NAME, predict_rows
 
-    v = validate_requests(requests)
-    feats = v.select(
-        "*",
-        F.coalesce("ppp", F.lit(0.0)).alias("f_ppp"),
-        F.coalesce("ppa", F.lit(0.0)).alias("f_ppa"),
-        F.coalesce(F.col("state_code").cast("double"), F.lit(0.0)).alias("f_state"),
-        F.coalesce(F.col("program_code").cast("double"), F.lit(0.0)).alias("f_program"),
-    )
-    rows = feats.select(
-        "request_id", "received_at", "status", "error",
-        F.col("f_ppp").alias("ppp"), F.col("f_ppa").alias("ppa"),
-        F.col("f_state").alias("state_code"), F.col("f_program").alias("program_code"),
+    valid = F.col("status") == 200
+    values = {name: F.col(f"p.{field}.num") for name, field in zip(("ppp", "ppa", "state_code", "program_code"), REQUEST_FIELDS)}
+    # infinite features break the model; the zeros only fill rows that get no prediction
+    finite = F.forall(F.array(*values.values()), lambda x: F.abs(x) < float("inf"))
+    usable = valid & F.coalesce(finite, F.lit(False))
+    rows = _validated(requests).select(
+        "request_id", "received_at", "status", "error", usable.alias("usable"),
+        *(F.when(usable, v).otherwise(0.0).alias(name) for name, v in values.items()),
     )
     scored = predict_rows(model, rows, labels)
-    valid = F.col("status") == 200
-    failed = valid & F.col("predicted_state").isNull()
+    failed = valid & (~F.col("usable") | F.col("predicted_state").isNull())
     status = F.when(failed, F.lit(500)).otherwise(F.col("status"))
     error = F.when(failed, F.lit("internal")).otherwise(F.col("error"))
     ok = valid & ~failed

@@ -189,6 +189,22 @@ def markov_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return markov.markov_probabilities(_labelled(spark, data_dir))
 
 
+def state_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected students per state over the next eight recorded periods."""
+    labelled = _labelled(spark, data_dir)
+    return markov.state_forecast(automaton.current_states(labelled), labelled, markov.markov_probabilities(labelled))
+
+
+def cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each entry cohort ever reached each state, and how soon."""
+    return automaton.cohort_outcomes(_labelled(spark, data_dir))
+
+
+def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each stored run's metrics since the previous run of its store."""
+    return reports.model_drift(read_table(spark, data_dir, "metric_reports"))
+
+
 def markov_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return markov.markov_matrix(markov.markov_probabilities(_labelled(spark, data_dir)))
 

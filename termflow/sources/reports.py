@@ -7,7 +7,7 @@ by JVM expressions (higher-order functions for the arrays), with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The JSON grammar of the documents: NaN is a number, single quotes are not
@@ -28,9 +28,12 @@ REPORT_SCHEMA = (
 
 def parse_reports(reports: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed struct) and ``valid`` (body is a JSON object)."""
-    as_map = F.from_json(F.col("body"), "map<string,string>", JSON_OPTIONS)
+    # the parser stops after the first value: inside brackets, anything behind the object is an error
+    alone = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    boxed = F.from_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")), "map<string,string>", JSON_OPTIONS)
+    whole = (F.size(alone) == 1) & alone[0].isNotNull() & (F.size(boxed) == 1)
     doc = F.from_json(F.col("body"), REPORT_SCHEMA, JSON_OPTIONS)
-    return reports.withColumn("valid", as_map.isNotNull()).withColumn("doc", F.when(F.col("valid"), doc))
+    return reports.withColumn("valid", F.coalesce(whole, F.lit(False))).withColumn("doc", F.when(F.col("valid"), doc))
 
 
 def load_metric_reports(reports: DataFrame) -> DataFrame:
@@ -132,3 +135,50 @@ def report_confusion_metrics(reports: DataFrame) -> DataFrame:
 def write_metrics(doc: DataFrame, path: str) -> None:
     """Write a one-row metrics document as JSON."""
     doc.coalesce(1).write.mode("overwrite").json(path)
+
+
+#: Names of the model's features on reports.
+DISPLAY_NAMES = {
+    "PPP": "Promedio del Periodo (PPP)",
+    "PPA": "Promedio Acumulado (PPA)",
+    "ESTADO_ACTUAL_ENCODED": "Estado Académico Actual",
+    "PROGRAMA_ENCODED": "Programa Académico",
+}
+
+
+def model_drift(reports: DataFrame) -> DataFrame:
+    """Change of each run's metrics and importances since its store's previous run that has them."""
+    p = parse_reports(reports).filter("valid")
+    parts = {
+        k: F.from_json(F.col("body"), f"{k} map<string,string>", JSON_OPTIONS)[k]
+        for k in ("validacion", "resultado", "importancias_features", "importancias")
+    }
+
+    def finite(c: Column) -> Column:
+        x = c.try_cast("double")
+        return F.when(F.abs(x) < float("inf"), x)
+
+    val, res = parts["validacion"], parts["resultado"]
+    top = F.from_json(F.col("body"), "accuracy string", JSON_OPTIONS)["accuracy"]
+    accuracy = F.coalesce(*(finite(c) for c in (val["accuracy_test"], val["accuracy"], res["accuracy_test"], res["accuracy"], top)))
+    recall = F.coalesce(finite(res["recall_macro"]), finite(val["recall_macro"]))
+    new, old = (
+        F.map_filter(F.transform_values(F.coalesce(parts[k], F.create_map().cast("map<string,string>")), lambda _, v: finite(v)),
+                     lambda _, v: v.isNotNull())
+        for k in ("importancias_features", "importancias")
+    )
+    weights = F.map_concat(new, F.map_filter(old, lambda k, _: ~F.map_contains_key(new, k)))
+    headline = F.map_filter(
+        F.create_map(F.lit("accuracy_test"), accuracy, F.lit("recall_macro"), recall), lambda _, v: v.isNotNull()
+    )
+    rows = p.select(
+        "report_id", "written_at", F.substring_index("path", "/", 2).alias("root"),
+        F.explode(F.concat(F.map_entries(headline), F.map_entries(weights))).alias("e"),
+    ).select("report_id", "written_at", "root", F.col("e.key").alias("metric"), F.col("e.value").alias("value"))
+    names = F.create_map(*(F.lit(x) for pair in DISPLAY_NAMES.items() for x in pair))
+    before = Window.partitionBy("root", "metric").orderBy("written_at", "report_id")
+    rows = rows.withColumn("previous_report_id", F.lag("report_id").over(before)).withColumn("previous_value", F.lag("value").over(before))
+    return rows.select(
+        "report_id", "written_at", "root", "metric", F.coalesce(names[F.col("metric")], "metric").alias("display_name"),
+        "value", "previous_report_id", "previous_value", (F.col("value") - F.col("previous_value")).alias("change"),
+    )

@@ -3,9 +3,9 @@
 ``scan_table`` picks the reader from the lower-cased extension (an unknown
 one is an error).  ``scan_directory`` reads every ``*.csv`` of a folder in
 name order, and its ``*.xlsx`` workbooks only when it holds no CSV; no file,
-or CSVs without rows, is an error.  CSV headers are checked against the
-first file's header (``enforceSchema`` off), so a file whose columns are in
-another order fails instead of being read by position.  ``union_batches``
+or CSVs without rows, is an error.  Files with the same header are read together
+and appended to the others by column name, whatever the order of their columns.
+``union_batches``
 appends frames by column name, keeping duplicates.
 """
 
@@ -37,8 +37,11 @@ def _workbook_table(spark: SparkSession, paths: list[str]) -> DataFrame:
     rows = workbooks.scan_workbooks(files)
     # column names: a small, bounded set
     headers = sorted(r[0] for r in rows.select(F.explode("cells.header").alias("h")).distinct().collect())
-    kv = F.map_from_entries(F.transform("cells", lambda c: F.struct(c["header"], c["value"])))
-    return rows.select(F.col("path").alias("_file"), "row_num", *[kv[h].alias(h) for h in headers if h])
+
+    def value(header: str):  # of equal headers the first column counts
+        return F.try_element_at(F.filter("cells", lambda c: c["header"] == header), F.lit(1))["value"].alias(header)
+
+    return rows.select(F.col("path").alias("_file"), "row_num", *[value(h) for h in headers if h])
 
 
 def scan_table(spark: SparkSession, path: str) -> DataFrame:
@@ -63,8 +66,13 @@ def scan_directory(spark: SparkSession, folder: str) -> DataFrame:
     """All CSV files of a folder (or its workbooks when it has no CSV)."""
     csvs = list_files(spark, folder, "*.csv")
     if csvs:
-        df = spark.read.option("header", True).option("enforceSchema", False).csv(csvs)
-        df = df.withColumn("_file", F.col("_metadata.file_path"))
+        layouts: dict[tuple[str, ...], list[str]] = {}
+        for path in csvs:
+            layouts.setdefault(tuple(spark.read.option("header", True).csv(path).columns), []).append(path)
+        df = union_batches([
+            spark.read.option("header", True).csv(paths).withColumn("_file", F.col("_metadata.file_path"))
+            for paths in layouts.values()
+        ])
         if df.limit(1).count() == 0:
             raise EmptySourceError(f"the CSV files of {folder} hold no rows")
         return df

@@ -63,7 +63,7 @@ def read_rows(content: bytes) -> list[list[str | None]]:
     sheet = ET.fromstring(z.read(_first_sheet_path(z)))
     rows: dict[int, dict[int, str | None]] = {}
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        r = int(row.get("r"))
+        r = int(row.get("r") or max(rows, default=0) + 1)  # references are optional: the next row, the next cell
         cells: dict[int, str | None] = {}
         for c in row.findall("m:c", _NS):
             t = c.get("t", "n")
@@ -77,7 +77,7 @@ def read_rows(content: bytes) -> list[list[str | None]]:
                 val = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
             else:
                 val = v.text if v is not None else None
-            cells[_col_index(c.get("r"))] = val
+            cells[_col_index(c.get("r")) if c.get("r") else max(cells, default=-1) + 1] = val
         rows[r] = cells
     if not rows:
         return []

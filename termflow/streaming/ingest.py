@@ -111,17 +111,18 @@ def start_ingest(uploads_stream: DataFrame, records: DataFrame, out_dir: str, ch
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final view: rows of the latest upload of each path, when that upload is ok."""
     manifest = spark.read.parquet(os.path.join(out_dir, "manifest"))
-    latest = manifest.groupBy("path").agg(F.max(F.struct("uploaded_at", "file_id", "outcome")).alias("m"))
-    current_ok = latest.filter(F.col("m.outcome") == "ok").select(F.col("m.file_id").alias("file_id"))
+    # a file delivered again in a later batch has rows in both: only the winning entry's count
+    latest = manifest.groupBy("path").agg(F.max(F.struct("uploaded_at", "file_id", "batch", "outcome")).alias("m"))
+    current_ok = latest.filter(F.col("m.outcome") == "ok").select("m.file_id", "m.batch")
     rows = spark.read.schema(_trajectory_schema() + ", batch int").parquet(os.path.join(out_dir, "rows"))
-    return rows.join(file_level(current_ok), "file_id", "left_semi").select(*automaton.TRAJECTORY_COLUMNS)
+    return rows.join(file_level(current_ok), ["file_id", "batch"], "left_semi").select(*automaton.TRAJECTORY_COLUMNS)
 
 
 # ------------------------------------------------------------------ upsert
 
 
-def _latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Newest complete version folder of the stored table, or None."""
+def _latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> str | None:
+    """Newest complete version folder of the stored table (of a batch before ``below``), or None."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
@@ -131,7 +132,7 @@ def _latest_version(spark: SparkSession, table_dir: str) -> str | None:
     done = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if name.startswith("v=") and (below is None or int(name[2:]) < below) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             done.append(name)
     return os.path.join(table_dir, max(done)) if done else None
 
@@ -167,7 +168,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, records: DataFrame, state_dir:
         .parquet(checks_dir).filter(F.col("batch") <= batch_id).drop("batch")
     audited = store.outcome_columns(new_files.join(checks, "file_id", "left"))
     table_dir = os.path.join(state_dir, "trajectories")
-    prev = _latest_version(spark, table_dir)
+    prev = _latest_version(spark, table_dir, below=batch_id)  # a replay must not read what it replaces
     batch_files = batch.select("file_id")
     failed = audited.join(file_level(batch_files), "file_id", "left_semi").filter(F.col("outcome") != "ok")
     store.quarantined_rows(failed, records).write.mode("overwrite").parquet(

@@ -52,3 +52,19 @@ def test_layout_fallbacks(spark):
     assert (got[4].valid, got[4].accuracy_test) == (False, None)
     assert got[5].valid is False
     assert got[6].accuracy_test == pytest.approx(0.6)
+
+
+def test_text_after_the_document_is_invalid(spark):
+    bodies = ["{}", '{"accuracy": 0.5} x', "{}{}", "{}, {}", "[]", "", '{"accuracy": NaN}', " {} ", "{}] x", "{}} x"]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "report_id long, body string")
+    assert [r["report_id"] for r in reports.parse_reports(df).filter("valid").orderBy("report_id").collect()] == [0, 6, 7]
+
+
+def test_model_drift_follows_each_store(spark):
+    rows = [(1, "a/b/x", "2024-01-01", '{"accuracy": 0.5, "importancias": {"PPP": 0.25}}'),
+            (2, "a/c/x", "2024-01-02", '{"accuracy": 0.9}'),
+            (3, "a/b/y", "2024-01-03", '{"validacion": {"accuracy": 0.75}, "importancias_features": {"PPP": 1, "z": NaN}}')]
+    df = spark.createDataFrame(rows, "report_id long, path string, written_at string, body string")
+    found = {(r["report_id"], r["metric"]): (r["previous_report_id"], r["change"]) for r in reports.model_drift(df).collect()}
+    assert found == {(1, "accuracy_test"): (None, None), (1, "PPP"): (None, None), (2, "accuracy_test"): (None, None),
+                     (3, "accuracy_test"): (1, 0.25), (3, "PPP"): (1, 0.75)}

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from termflow.operators import requests
 
@@ -72,3 +73,17 @@ def test_lenient_coercion(spark, value, code, ok):
     got = {r.field: (r.code, r.ok) for r in requests.coerce_request_codes(df, codes).collect()}
     assert got["ESTADO_ACTUAL_ENCODED"] == (code, ok)
     assert got["PROGRAMA_ENCODED"] == (11, True)
+
+
+def test_extreme_values_keep_the_job_running(spark):
+    """Made-up bodies: numbers beyond a double or a bigint, a lone surrogate, no-break spaces."""
+    body = '{"PPP": %s, "PPA": 3, "ESTADO_ACTUAL_ENCODED": %s, "PROGRAMA_ENCODED": %s}'
+    rows = [(1, body % (3, "9" * 400, 1)), (2, body % (3, '"\\ud800"', '"x"')), (3, body % (3, '"\\u00a07\\u00a0"', '"9.22e18"')),
+            (4, body % ("1e999", 1, 1))]
+    df = spark.createDataFrame(rows, "request_id long, body string").withColumn("received_at", F.current_timestamp())
+    status = {r["request_id"]: r["status"] for r in requests.validate_requests(df).collect()}
+    assert status == {1: 200, 2: 400, 3: 400, 4: 200}
+    codes = spark.createDataFrame([("state", "PAP", 2)], "kind string, label string, code int")
+    found = {(r["request_id"], r["field"]): r["code"] for r in requests.coerce_request_codes(df, codes).collect()}
+    assert found[3, "ESTADO_ACTUAL_ENCODED"] == 7 and found[3, "PROGRAMA_ENCODED"] == 9220000000000000000
+    assert found[2, "ESTADO_ACTUAL_ENCODED"] is None
