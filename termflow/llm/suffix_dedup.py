@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ CHUNK_BYTES = 4 << 20
 PARTITION_BYTES = 8 << 20
 #: Documents that the splitters are drawn from.
 SPLITTER_DOCUMENTS = 2_000
+#: Sampled anchors between two splitters, at least.
+SAMPLE_PER_SPLITTER = 8
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -182,9 +185,51 @@ def _runs(doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> tuple[np.nda
 _FRAGMENT_TYPES = (np.int64, np.int64, np.uint8, np.uint8, np.uint8)
 
 
-def _cut(splitters: np.ndarray, window: int):
+class Buckets:
+    """Partitions of fragments: ranges of anchors, and several parts for an anchor that outgrows a partition.
+
+    A window with a common anchor has half of its other bytes in common on one
+    side of it.  Fragments of a frequent anchor therefore go to two parts,
+    chosen by the bytes up to that reach on the right and on the left.
+    """
+
+    def __init__(self, sample: np.ndarray, partitions: int, window: int):
+        size = max(len(sample), 1)
+        n_ranges = min(partitions, -(-size // SAMPLE_PER_SPLITTER))
+        self.splitters = np.unique(sample[np.arange(1, n_ranges) * size // n_ranges]) if n_ranges > 1 else sample[:0]
+        #: Parts of a range, by a hash of the anchor, where the sample has fewer splitters than partitions are needed.
+        self.shares = -(-partitions // n_ranges)
+        anchors, times = np.unique(sample, return_counts=True)
+        parts = -(-times * partitions // size)
+        often = (times > SAMPLE_PER_SPLITTER // 2) & (parts > 1)
+        self.frequent, self.parts = anchors[often], parts[often]
+        self.reach = (window - ANCHOR) // 2
+
+    def deal(self, key: np.ndarray, fragments: "Fragments") -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a bucket and the fragment that goes there, in order of bucket and anchor."""
+        share = (key * _MIX >> np.uint64(32)) % np.uint64(self.shares)
+        home = np.searchsorted(self.splitters, key, "right") + (share.astype(np.int64) << 32)
+        hot = np.isin(key, self.frequent)
+        rows, buckets = [np.flatnonzero(~hot)], [home[~hot]]
+        size = fragments.count + fragments.window - 1
+        for side, start in enumerate((fragments.anchor, fragments.anchor - self.reach)):
+            near = np.flatnonzero(hot & (start >= 0) & (start + ANCHOR + self.reach <= size))
+            mixed = np.zeros(len(near), np.uint64)
+            for byte in range(ANCHOR + self.reach):
+                mixed = (mixed ^ fragments.text[fragments.at[near] + start[near] + byte]) * _MIX
+            parts = self.parts[np.searchsorted(self.frequent, key[near])]
+            part = ((mixed >> np.uint64(32)) % parts.astype(np.uint64)).astype(np.int64)
+            rows.append(near)
+            buckets.append(home[near] + ((self.shares + 2 * part + side) << 32))
+        row, bucket = np.concatenate(rows), np.concatenate(buckets)
+        order = np.lexsort((key[row], bucket))
+        return bucket[order], row[order]
+
+
+def _cut(buckets: Buckets, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "text", CHUNK_BYTES):
+        task = TaskContext.get().partitionId()
+        for nth, b in enumerate(slices(batches, "text", CHUNK_BYTES)):
             ids = b.column("doc_id").to_numpy()
             data, offsets = flat_text(b.column("text"))
             text, start, count, anchor, key = find_anchors(data, offsets, window)
@@ -195,16 +240,17 @@ def _cut(splitters: np.ndarray, window: int):
             first = fragments.whole_copies()
             copy = first < fragments.doc
             settled = _runs(fragments.doc[copy], fragments.start[copy], count[copy])
-            bucket = np.searchsorted(splitters, key, "right")
-            rows = np.flatnonzero(~copy)
-            rows = rows[np.lexsort((key[rows], bucket[rows]))]
-            cuts = np.searchsorted(bucket[rows], np.arange(len(splitters) + 2))
-            buckets, values = [-1], [pack(*settled)]
-            for k in np.flatnonzero(np.diff(cuts)):
-                part = fragments.take(rows[cuts[k]: cuts[k + 1]])
-                buckets.append(int(k))
+            rest = np.flatnonzero(~copy)
+            others = fragments.take(rest)
+            bucket, row = buckets.deal(key[rest], others)
+            cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+            # what is settled keeps a negative bucket of its own batch
+            names, values = [-1 - (task << 32) - nth], [pack(*settled)]
+            for first_row, end in zip(cuts, cuts[1:]):
+                part = others.take(row[first_row:end])
+                names.append(int(bucket[first_row]))
                 values.append(pack(part.doc, part.start, part.count.astype(np.uint8), part.anchor.astype(np.uint8), part.text))
-            yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(values, pa.binary())], ["bucket", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(values, pa.binary())], ["bucket", "value"])
 
     return run
 
@@ -267,12 +313,12 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(out, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def sample_splitters(documents: DataFrame, window: int) -> np.ndarray:
-    """Anchors that cut the corpus into partitions of about ``PARTITION_BYTES`` of text."""
+def sample_buckets(documents: DataFrame, window: int) -> Buckets:
+    """Partitions of about ``PARTITION_BYTES`` of text each, by a sample of anchors."""
     size, n = documents.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
     partitions = -(-(size or 0) // PARTITION_BYTES)
     if partitions <= 1:
-        return np.zeros(0, np.uint64)
+        return Buckets(np.zeros(0, np.uint64), 1, window)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -282,7 +328,7 @@ def sample_splitters(documents: DataFrame, window: int) -> np.ndarray:
     share = SPLITTER_DOCUMENTS / n
     some = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, share)) + 1)
     sample = np.sort(np.array([r[0] for r in some.select("text").mapInArrow(keys, "key long").collect()], np.int64).view(np.uint64))
-    return np.unique(sample[np.arange(1, partitions) * len(sample) // partitions]) if len(sample) else sample
+    return Buckets(sample, partitions, window)
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -298,7 +344,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = rows.select("id", F.coalesce("id", F.lit(last)).alias("doc_id"), "text")
     texts = rows.select("doc_id", "text")
-    fragments = texts.mapInArrow(_cut(sample_splitters(texts, window), window), "bucket int, value binary")
+    fragments = texts.mapInArrow(_cut(sample_buckets(texts, window), window), "bucket long, value binary")
     spans = fragments.groupBy("bucket").applyInPandas(_repeats(window), "doc_id long, spans binary")
     found = spans.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))  # bounded by the document's own length
     packed = rows.mapInArrow(_squeeze, "id long, doc_id long, n_bytes long, packed binary")

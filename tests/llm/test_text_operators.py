@@ -148,8 +148,12 @@ def test_quality_gradients():
         w[at] += 1e-5
 
 
-def test_repeated_passages(documents, rows, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "PARTITION_BYTES", 20_000)
+@pytest.mark.parametrize("partition_bytes", [20_000, 500])
+def test_repeated_passages(documents, rows, monkeypatch, partition_bytes):
+    """Small partitions split frequent anchors; the result is that of a plain search either way."""
+    monkeypatch.setattr(suffix_dedup, "PARTITION_BYTES", partition_bytes)
+    frequent = suffix_dedup.sample_buckets(documents.select("doc_id", "text"), 50).frequent
+    assert len(frequent) or partition_bytes > 500
     first, found = {}, by_id(suffix_dedup.remove_repeats(documents))
     for d, t, *_ in sorted(rows):
         text = (t or "").encode()
