@@ -26,7 +26,7 @@ from termflow.session import reliable_checkpoint
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Words whose ids a Python worker remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 def _words(text: str) -> list[bytes]:
@@ -44,7 +44,7 @@ def _tokenise(tokenizer_json: str, capacity: int, end_id: int):
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         known = worker_cache(f"word ids {zlib.crc32(tokenizer_json.encode())}")
-        for b in slices(batches, "text", 4 << 20):
+        for b in slices(batches, "text", 1 << 20):
             # no token spans white space, so words are encoded once and remembered
             texts = [_words(t or "") for t in b.column("text").to_pylist()]
             if len(known) > CACHED_WORDS:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from termflow.llm.arrow_text import flat_text, slices
 
 PASSAGE_BYTES = 1024
+#: Passages whose bytes are looked at together.
+PASSAGES_AT_ONCE = 256
 THRESHOLD = 0.3
 #: Labelled documents that a model is fitted on, at most.
 TRAIN_DOCUMENTS = 4_000
@@ -41,19 +43,25 @@ def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     square roots of the shares of each pair of neighbouring kinds of bytes, and
     its length.  An empty document has one empty passage.
     """
-    lengths = np.diff(offsets)
-    counts = np.maximum(1, -(-lengths // PASSAGE_BYTES))
+    counts = np.maximum(1, -(-np.diff(offsets) // PASSAGE_BYTES))
     first = np.cumsum(counts) - counts
     total = int(counts.sum())
-    where = np.arange(len(data)) - np.repeat(offsets[:-1], lengths)
-    passage = np.repeat(first, lengths) + where // PASSAGE_BYTES
-    kind = _KIND[data]
-    before = np.concatenate([[0], kind[:-1]])[: len(kind)]
-    before[where == 0] = 0
-    pairs = np.bincount(passage * N_KINDS**2 + before * N_KINDS + kind, minlength=total * N_KINDS**2)
-    pairs = pairs.reshape(total, -1).astype(np.float32)
-    size = pairs.sum(axis=1, keepdims=True)
-    return np.hstack([np.sqrt(pairs / np.maximum(size, 1)), size / PASSAGE_BYTES]), first
+    starts = np.repeat(offsets[:-1], counts) + (np.arange(total) - np.repeat(first, counts)) * PASSAGE_BYTES
+    sizes = np.minimum(np.repeat(offsets[1:], counts) - starts, PASSAGE_BYTES)
+    opens = np.zeros(total, bool)
+    opens[first] = True
+    out = np.empty((total, N_FEATURES), np.float32)
+    for at in range(0, total, PASSAGES_AT_ONCE):
+        part = slice(at, at + PASSAGES_AT_ONCE)
+        start, size = starts[part], sizes[part]
+        kind = _KIND[data[start[0]: start[-1] + size[-1]]]
+        before = np.concatenate([_KIND[data[start[0] - 1: start[0]]] if start[0] else [0], kind])[: len(kind)]
+        before[(start - start[0])[opens[part] & (size > 0)]] = 0
+        passage = np.repeat(np.arange(len(size)), size)
+        pairs = np.bincount((passage * N_KINDS + before) * N_KINDS + kind, minlength=len(size) * N_KINDS**2)
+        out[part, :-1] = np.sqrt(pairs.reshape(len(size), -1) / np.maximum(size, 1)[:, None])
+        out[part, -1] = size / PASSAGE_BYTES
+    return out, first
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -32,6 +32,9 @@ ANCHOR = 8
 #: Text handled at once by a task, and the text whose fragments one partition gets.
 CHUNK_BYTES = 4 << 20
 PARTITION_BYTES = 8 << 20
+#: Windows looked at together when anchors are sought, and bits that hold a place among them.
+BLOCK_WINDOWS = 1 << 17
+POSITION_BITS = 18
 #: Documents that the splitters are drawn from.
 SPLITTER_DOCUMENTS = 2_000
 #: Sampled anchors between two splitters, at least.
@@ -58,31 +61,36 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np
     Returns the text, first window, number of windows and anchor of each run
     (positions count from the start of ``data``), and the anchor's eight bytes.
     """
-    words = _words_at(data)
-    starts = len(data) - window + 1
-    if starts <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(4)) + (np.zeros(0, np.uint64),)
-    # high bits: hash; low bits: position, so the leftmost of equal anchors wins
-    bits = np.uint64(max(1, int(len(data)).bit_length()))
-    mixed = words * _MIX
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX
-    rank = ((mixed >> bits) << bits) | np.arange(len(words), dtype=np.uint64)
-    width, span = 1, window - ANCHOR + 1
-    while 2 * width <= span:
-        rank = np.minimum(rank[:-width], rank[width:])
-        width *= 2
-    if width < span:
-        rank = np.minimum(rank[: len(rank) - (span - width)], rank[span - width:])
-    anchor = (rank & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    lengths = np.maximum(np.diff(offsets) - window + 1, 0)
-    valid = ranges(offsets[:-1], lengths)
-    if not len(valid):
-        return tuple(np.zeros(0, np.int64) for _ in range(4)) + (np.zeros(0, np.uint64),)
-    anchor = anchor[valid]
-    text = np.repeat(np.arange(len(lengths)), lengths)
-    new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])]))
-    count = np.diff(np.append(new, len(valid)))
-    return text[new], valid[new], count, anchor[new], words[anchor[new]]
+    found = [(np.zeros(0, np.int64),) * 4]
+    position = np.uint64((1 << POSITION_BITS) - 1)
+    starts, span = len(data) - window + 1, window - ANCHOR + 1
+    for at in range(0, starts, BLOCK_WINDOWS):
+        end = min(at + BLOCK_WINDOWS, starts)
+        words = _words_at(data[at: end + window - 1])
+        # high bits: hash; low bits: position, so the leftmost of equal anchors wins
+        mixed = words * _MIX
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX
+        rank = (mixed & ~position) | np.arange(len(words), dtype=np.uint64)
+        width = 1
+        while 2 * width <= span:
+            rank = np.minimum(rank[:-width], rank[width:])
+            width *= 2
+        if width < span:
+            rank = np.minimum(rank[: len(rank) - (span - width)], rank[span - width:])
+        texts = np.arange(np.searchsorted(offsets[1:], at, "right"), np.searchsorted(offsets[:-1], end, "left"))
+        first = np.maximum(offsets[texts], at)
+        n = np.maximum(np.minimum(offsets[texts + 1] - window + 1, end) - first, 0)
+        valid, text = ranges(first, n), np.repeat(texts, n)
+        if not len(valid):
+            continue
+        anchor = (rank[valid - at] & position).astype(np.int64) + at
+        new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])]))
+        found.append((text[new], valid[new], np.diff(np.append(new, len(valid))), anchor[new]))
+    text, start, count, anchor = (np.concatenate(c) for c in zip(*found))
+    key = np.zeros(len(anchor), np.uint64)
+    for byte in range(ANCHOR):
+        key = (key << np.uint64(8)) | data[anchor + byte]
+    return text, start, count, anchor, key
 
 
 def equal_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
