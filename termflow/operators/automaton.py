@@ -11,6 +11,7 @@ other automata.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ FIRST_SYMBOL = "n"
 STAY_SYMBOL = "a"
 
 # Grade conditions, in code order: (ppp passes, ppa passes), (passes, fails),
-# (fails, passes), (fails, fails).
-CONDITIONS = ("regular", "recuperacion", "pap", "exclusion")
+# (fails, passes), (fails, fails), (passes, missing).  A missing ppp, or a
+# failing one beside a missing ppa, counts as the third.
+CONDITIONS = ("regular", "recuperacion", "pap", "exclusion", "recupera")
 
 # States the automaton emits.
 STATES = (
@@ -48,6 +50,9 @@ ACADEMIC_TRANSITIONS: dict[tuple[str, str], tuple[str, str]] = {
     ("PAT", "recuperacion"): ("Recuperación académica", "e"),
     ("PAT", "exclusion"): ("Exclusión", "d"),
     ("Recuperación académica", "exclusion"): ("Exclusión", "d"),
+    ("PAP", "recupera"): ("Continuo regular", "a"),
+    ("PAT", "recupera"): ("Continuo regular", "a"),
+    ("Recuperación académica", "recupera"): ("Continuo regular", "a"),
 }
 
 PPP_THRESHOLD = 3.2
@@ -74,19 +79,15 @@ class AcademicRules:
 
     def condition(self, ppp="ppp", ppa="ppa"):
         """Condition label of a row from its (double) grades."""
-        p = F.col(ppp) >= F.lit(self.ppp_threshold)
-        a = F.col(ppa) >= F.lit(self.ppa_threshold)
-        return (
-            F.when(p & a, CONDITIONS[0])
-            .when(p, CONDITIONS[1])
-            .when(a, CONDITIONS[2])
-            .otherwise(CONDITIONS[3])
-        )
+        return F.element_at(F.array(*map(F.lit, CONDITIONS)), self.condition_code(ppp, ppa) + 1)
 
     def condition_code(self, ppp="ppp", ppa="ppa"):
         p = F.col(ppp) >= F.lit(self.ppp_threshold)
         a = F.col(ppa) >= F.lit(self.ppa_threshold)
-        return F.when(p & a, 0).when(p, 1).when(a, 2).otherwise(3).cast("int")
+        missing = F.when(p, 4).otherwise(2)
+        return (
+            F.when(p.isNull() | a.isNull(), missing).when(p & a, 0).when(p, 1).when(a, 2).otherwise(3).cast("int")
+        )
 
     def table(self) -> TransitionTable:
         states = list(self.states)
@@ -199,6 +200,17 @@ def state_counts(traj: DataFrame) -> DataFrame:
     )
 
 
+def threshold_sensitivity(clean_ordered: DataFrame, thresholds=(3.0, 3.1, 3.2, 3.3, 3.4, 3.5)) -> DataFrame:
+    """State occupancy when both grade thresholds are moved: rows, students, and students who end there."""
+    def occupancy(threshold: float) -> DataFrame:
+        rows = label_trajectories(clean_ordered, AcademicRules(threshold, threshold))
+        return rows.groupBy(F.lit(threshold).alias("threshold"), "state").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_students"),
+            F.count_if("is_last").alias("n_final"),
+        )
+
+    return reduce(DataFrame.unionByName, map(occupancy, thresholds))
+
 
 def cohort_outcomes(labelled: DataFrame) -> DataFrame:
     """Per entry cohort and state: how many students ever reached it, and after how many rows."""

@@ -8,8 +8,8 @@ the session's ``spark.checkpoint.dir``, which on a cluster names shared
 storage.
 
 Expensive shared results (the labelled trajectories and the trained model)
-are kept per session and data folder, so a series of jobs trains once;
-``clear_cache`` forgets them.
+are kept per session and version of the tables, so a series of jobs trains
+once and files that arrive later are seen; ``clear_cache`` forgets them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termflow.operators import automaton, cleaning, evaluation, features, markov, model, requests
-from termflow.session import reliable_checkpoint, scratch_path
+from termflow.session import checkpoint_root, files_version, path_exists, reliable_checkpoint
 from termflow.sources import reports, store
 
 _CACHE: dict = {}
@@ -31,8 +31,13 @@ def clear_cache() -> None:
     _CACHE.clear()
 
 
+def _version(spark: SparkSession, data_dir: str) -> str:
+    """Changes when the folder's record tables do."""
+    return files_version(spark, f"{data_dir}/{{term_records,upload_files,degree_programs}}.parquet")
+
+
 def _key(spark: SparkSession, data_dir: str, what: str):
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), what)
+    return (spark.sparkContext.applicationId, _version(spark, data_dir), what)
 
 
 def _memo(spark, data_dir, what, build):
@@ -47,8 +52,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def output_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder for the tables this session's jobs store for ``data_dir``."""
-    return _memo(spark, data_dir, "out", lambda: scratch_path(spark, "store"))
+    """Folder for the tables that jobs store for ``data_dir`` as it is now; later sessions find them there."""
+    return os.path.join(checkpoint_root(spark), f"store-{_version(spark, data_dir)}")
 
 
 def _uploads(spark, d):
@@ -178,6 +183,20 @@ def state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return automaton.state_counts(_labelled(spark, data_dir))
 
 
+def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students end in each state if the grade thresholds were moved."""
+    return automaton.threshold_sensitivity(_clean_ordered(spark, data_dir))
+
+
+def trajectories_without_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histories labelled from the grades as recorded, missing ones included."""
+    typed = cleaning.typed_records(_audited(spark, data_dir), _records(spark, data_dir))
+    rules = automaton.DEFAULT_RULES
+    return automaton.label_trajectories(typed, rules, presorted=False).select(
+        "file_id", "row_num", "id", "period", "ppp", "ppa", rules.condition().alias("condition"), "state", "symbol"
+    )
+
+
 # ----------------------------------------------------------------- markov
 
 
@@ -240,7 +259,10 @@ def _split(spark, data_dir):
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _codes(spark, data_dir)
+    """The dictionaries behind the model's codes, stored beside the model."""
+    codes = _codes(spark, data_dir)
+    codes.write.mode("overwrite").parquet(os.path.join(output_root(spark, data_dir), "dictionaries"))
+    return codes
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,6 +302,14 @@ def _trained(spark, data_dir):
     return _memo(spark, data_dir, "model", build)
 
 
+def _saved_model(spark, data_dir):
+    """The stored model and its dictionaries; trained first if no session has done so."""
+    path = model_path(spark, data_dir)
+    if not path_exists(spark, f"{path}/training/_SUCCESS"):  # written last
+        _trained(spark, data_dir)
+    return model.load_model(spark, path)
+
+
 def train_next_state_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save the model with its dictionaries, return test predictions."""
     return _trained(spark, data_dir)[1]
@@ -296,8 +326,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_current_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    tm = _trained(spark, data_dir)[0]
-    m, codes = model.load_model(spark, tm.path)
+    m, codes = _saved_model(spark, data_dir)
     return model.predict_current_students(m, _labelled(spark, data_dir), codes, model.target_labels(codes))
 
 
@@ -369,8 +398,7 @@ def coerce_request_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the request table with the saved model; responses are stored."""
-    tm = _trained(spark, data_dir)[0]
-    m, codes = model.load_model(spark, tm.path)
+    m, codes = _saved_model(spark, data_dir)
     out = requests.score_requests(read_table(spark, data_dir, "score_requests"), m, model.target_labels(codes))
     path = os.path.join(output_root(spark, data_dir), "responses")
     out.write.mode("overwrite").parquet(path)
@@ -406,16 +434,15 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain from the stored trajectory table and write the full metrics document.
 
-    The table is (re)built by ``build_trajectories`` when this session has
-    not stored it yet; rows get their file path from the upload log, which
+    The table is built by ``build_trajectories`` when no session has stored
+    it yet; rows get their file path from the upload log, which
     fixes the history order.
     """
     from termflow.plans import training
 
     path = trajectory_table_path(spark, data_dir)
-    if not _memo(spark, data_dir, "traj_stored", lambda: False):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         build_trajectories(spark, data_dir)
-        _CACHE[_key(spark, data_dir, "traj_stored")] = True
     stored = spark.read.parquet(path)
     traj = training.stored_trajectories_with_path(stored, _uploads(spark, data_dir))
     labelled = reliable_checkpoint(training.with_next_state(traj))

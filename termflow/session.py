@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names reliable shared storage; it is only set
-    here when the session has none (local runs and tests), under /tmp.
+    On a cluster the setting names reliable shared storage and must be set;
+    only local runs without it get a folder under /tmp.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = os.path.join("/tmp", f"termflow-ckpt-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
@@ -30,6 +33,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def files_version(spark: SparkSession, pattern: str) -> str:
+    """A digest of the names, sizes and times of the files or folders that match a glob."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p) or []
+    seen = sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in found)
+    return hashlib.sha256(repr(seen).encode()).hexdigest()[:16]
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
