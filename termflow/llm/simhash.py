@@ -17,7 +17,6 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -162,23 +161,41 @@ def _join_groups(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         low = after
 
 
-def link_bucket(bits: np.ndarray, distance: int) -> np.ndarray:
-    """For each distinct fingerprint one that it is connected with inside the bucket, or itself."""
-    found = [np.zeros((2, 0), np.int64)]
-    for at in range(0, len(bits), DIRECT):
-        differ = np.bitwise_count(bits[at: at + DIRECT, None] ^ bits[None, :])
-        i, j = np.nonzero(differ <= distance)
-        keep = i + at < j
-        found.append(np.stack([i[keep] + at, j[keep]]))
+def link_buckets(bucket: np.ndarray, bits: np.ndarray, distance: int) -> np.ndarray:
+    """For each fingerprint one that it is connected with inside its bucket, or itself.
+
+    Rows are in order of ``bucket``.  Each is compared with the next one, then
+    with the one after that, as far as its bucket reaches.
+    """
+    found, rows, step = [np.zeros((2, 0), np.int64)], np.arange(len(bits)), 1
+    while len(rows):
+        rows = rows[rows + step < len(bits)]
+        rows = rows[bucket[rows] == bucket[rows + step]]
+        near = rows[np.bitwise_count(bits[rows] ^ bits[rows + step]) <= distance]
+        found.append(np.stack([near, near + step]))
+        step += 1
     a, b = np.concatenate(found, axis=1)
     return bits[_join_groups(a, b, len(bits))]
 
 
 def _link(distance: int):
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        bits = np.unique(group["bits"].to_numpy())
-        other = link_bucket(bits.view(np.uint64), distance).view(np.int64)
-        return pd.DataFrame({"a": bits, "b": other})[bits != other]
+    """Links inside the buckets of a partition that is sorted by them; a bucket may span batches."""
+
+    def solve(rows: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+        bits = rows[2]
+        other = link_buckets(bucket, bits.view(np.uint64), distance).view(np.int64)
+        new = bits != other
+        return pa.RecordBatch.from_arrays([pa.array(bits[new]), pa.array(other[new])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = np.zeros((3, 0), np.int64)
+        for b in batches:
+            rows = np.concatenate([rest, [b.column(c).to_numpy() for c in ("part", "value", "bits")]], axis=1)
+            bucket = np.cumsum((np.diff(rows[:2], axis=1, prepend=rows[:2, :1]) != 0).any(axis=0))
+            last = np.searchsorted(bucket, bucket[-1]) if len(bucket) else 0
+            yield solve(np.ascontiguousarray(rows[:, :last]), bucket[:last])
+            rest = rows[:, last:]
+        yield solve(np.ascontiguousarray(rest), np.zeros(rest.shape[1], np.int64))
 
     return run
 
@@ -213,7 +230,8 @@ def links(distinct: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
             probes = probe if probes is None else probes.unionByName(probe)
     sizes = probes.groupBy("part", "value").count().filter("count > 1")
     shared = reliable_checkpoint(probes.join(sizes, ["part", "value"]))
-    direct = shared.filter(F.col("count") <= DIRECT).groupBy("part", "value").applyInPandas(_link(distance), "a long, b long")
+    small = shared.filter(F.col("count") <= DIRECT).select(F.col("part").cast("long"), "value", "bits")
+    direct = small.repartition("part", "value").sortWithinPartitions("part", "value").mapInArrow(_link(distance), "a long, b long")
     crowded = shared.filter(F.col("count") > DIRECT).select("bits").distinct()
     lowest = (
         crowded.select("bits", _named_values(range(BITS), distance // 2).alias("value"))
