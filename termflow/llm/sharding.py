@@ -3,7 +3,9 @@
 Groups are packed by best-fit decreasing: the largest first, each into the
 fullest shard that still has room, found in a balanced tree of remaining
 capacities.  The smallest capacity with which the groups fit into the wanted
-number of shards makes the shards as equal as the groups allow.
+number of shards makes the shards as equal as the groups allow.  A group that
+is larger than an even share has a shard of its own and doesn't count for the
+capacity of the others.
 
 Groups that are large against a shard are few, however many documents there
 are, and are packed one by one.  The many small ones are first joined, by a
@@ -81,19 +83,29 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> tuple[list[int], int
 
 
 def balance(sizes: list[int], n_shards: int) -> list[int]:
-    """Shards for ``sizes`` in descending order, with the smallest capacity that best fit can meet."""
-    if not sizes:
-        return []
-    low, high = max(sizes[0], -(-sum(sizes) // n_shards)), sizes[0] + -(-sum(sizes) // n_shards)
-    best = best_fit_decreasing(sizes, high)[0]
+    """Shards for ``sizes`` in descending order, with the smallest capacity that best fit can meet.
+
+    Each size above the average of what remains takes a shard alone; the
+    capacity is that of the other shards.
+    """
+    alone, rest = 0, sum(sizes)
+    while alone < len(sizes) and sizes[alone] * (n_shards - alone) > rest:
+        rest -= sizes[alone]
+        alone += 1
+    others, n_others = sizes[alone:], n_shards - alone
+    if not others:
+        return list(range(alone))
+    low = -(-rest // n_others)
+    high = others[0] + low
+    best = best_fit_decreasing(others, high)[0]
     while low < high:
         middle = (low + high) // 2
-        shards, n = best_fit_decreasing(sizes, middle)
-        if n <= n_shards:
+        shards, n = best_fit_decreasing(others, middle)
+        if n <= n_others:
             best, high = shards, middle
         else:
             low = middle + 1
-    return best
+    return [*range(alone), *(alone + s for s in best)]
 
 
 def shard_documents(documents: DataFrame, n_shards: int) -> DataFrame:

@@ -220,6 +220,14 @@ def test_shards(spark, documents, rows):
     assert len(sizes) == 9 and max(sizes) < 1.02 * min(sizes)
 
 
+def test_a_dominant_text_leaves_the_other_shards_even(spark):
+    copies = [(i, invented(0, 50)) for i in range(450)]
+    df = spark.createDataFrame(copies + [(1000 + i, invented(i + 1, 50)) for i in range(900)], "doc_id long, text string")
+    sizes = sorted(r["bytes"] for r in sharding.shard_documents(df, 10).groupBy("shard").agg(F.sum("size").alias("bytes")).collect())
+    assert len(sizes) == 10 and sizes[-1] > 0.3 * sum(sizes) and sizes[-2] < 1.02 * sizes[0]
+    assert sharding.balance([50, 9, 3, 3, 3, 3], 4) == [0, 1, 2, 2, 3, 3] and sharding.balance([5, 1], 4) == [0, 1]
+
+
 @pytest.mark.parametrize("direct", [simhash.DIRECT, 1])
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_fingerprint_links(spark, monkeypatch, direct, distance):
