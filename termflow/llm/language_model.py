@@ -6,17 +6,16 @@ The weights depend on how often the context was seen.  They are learned by
 expectation maximisation on the bigrams of tuning documents, whose own counts
 are left out (deleted) while the weights are fitted.
 
-Bigrams are partitioned by context, so one task has every count that its
-contexts need, their tuning bigrams, and all documents in which they occur; it
-fits the weights of its contexts and returns sums per document.  Unigram
-counts are exact for the most frequent words, a table of bounded size that all
-tasks share; rarer words share the rest evenly.
+Texts are handled in chunks.  Each chunk asks once for every distinct word and
+bigram that it has, however often they occur in it.  The requests are
+partitioned by a hash of the whole word or bigram, so a frequent word brings
+one request a chunk and its bigrams spread over all partitions.  The counts of
+the corpus come back to the chunk, which then scores its texts by itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -30,9 +29,9 @@ from termflow.session import reliable_checkpoint
 
 CHUNK_BYTES = 6 << 20
 PARTITION_BYTES = 12 << 20
-#: Words whose unigram counts all tasks know.
-SHARED_WORDS = 300_000
 ROUNDS = 25
+#: Levels of context frequency, one for each power of two.
+LEVELS = 64
 
 TRAIN, TUNE, HELD_OUT = 0, 1, 2
 
@@ -42,9 +41,10 @@ _CODE = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint6
 _CODE[ord("A"): ord("Z") + 1] = _CODE[ord("a"): ord("z") + 1]
 _BASE = 0x5851F42D4C957F2D
 _UNBASE = pow(_BASE, -1, 1 << 64)
-START, END = np.uint64(1 << 20), np.uint64(2 << 20)
-#: A following word is told apart by its upper 48 bits, which is enough within a context.
-_UPPER = np.uint64(0xFFFFFFFFFFFF0000)
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
+#: Keys of words are odd, those of bigrams even.
+_WORD = np.uint64(1)
+START, END = np.uint64(1 << 20) | _WORD, np.uint64(2 << 20) | _WORD
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -54,7 +54,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all lower-cased words, each text closed by END, and the texts they are in."""
+    """Odd 64-bit hashes of all lower-cased words, each text closed by END, and the texts they are in."""
     n_texts = len(offsets) - 1
     solid = np.concatenate([~_WHITE[data], [False]])
     edge = np.zeros(len(data) + 1, bool)
@@ -69,7 +69,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     text = np.searchsorted(offsets, starts, "right") - 1
     counts = np.bincount(text, minlength=n_texts)
     tokens = np.full(len(starts) + n_texts, END)
-    tokens[np.arange(len(starts)) + text] = value
+    tokens[np.arange(len(starts)) + text] = value | _WORD
     return tokens, np.repeat(np.arange(n_texts), counts + 1)
 
 
@@ -80,87 +80,53 @@ def _heads(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], np.any([c[1:] != c[:-1] for c in columns], axis=0)]))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in slices(batches, "text", CHUNK_BYTES):
-        tokens, text = word_hashes(*flat_text(b.column("text")))
-        role = b.column("role").to_numpy()[text]
-        tokens, role = tokens[role != HELD_OUT], role[role != HELD_OUT]
-        order = np.argsort(tokens)
-        tokens, role = tokens[order], role[order]
-        new = _heads(tokens)
-        n = np.diff(np.append(new, len(tokens)))
-        train = np.add.reduceat(role == TRAIN, new, dtype=np.int64) if len(new) else n
-        yield pa.RecordBatch.from_arrays([pa.array(tokens[new].view(np.int64)), pa.array(n), pa.array(train)], ["word", "n", "train"])
-
-
-@dataclass
-class Unigrams:
-    """Training counts of the frequent words; totals, and what is left for the others."""
-
-    words: np.ndarray
-    n: np.ndarray
-    train: np.ndarray
-    tokens: int
-    train_only: int
-    distinct: int
-
-    def estimate(self, words: np.ndarray, deleted: bool) -> np.ndarray:
-        """Maximum-likelihood probabilities, without the tuning documents if ``deleted``."""
-        counts, total = (self.train, self.train_only) if deleted else (self.n, self.tokens)
-        others = (total - counts.sum()) / (self.distinct - len(self.words) + 1)
-        at = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
-        found = self.words[at] == words if len(self.words) else np.zeros(len(words), bool)
-        return np.where(found, counts[at] if len(counts) else 0, others) / max(total, 1)
-
-
-def count_unigrams(rows: DataFrame, shared: int = SHARED_WORDS) -> Unigrams:
-    counted = rows.mapInArrow(_count_words, "word long, n long, train long").groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum("train").alias("train")
-    )
-    counted = reliable_checkpoint(counted)
-    levels = counted.groupBy("n").agg(F.count(F.lit(1)).alias("words"), F.sum("train").alias("train")).collect()
-    levels.sort(key=lambda r: -r["n"])
-    least, room = 1 << 62, shared
-    for r in levels:  # whole levels of frequency, as far as the table goes
-        room -= r["words"]
-        if room < 0:
-            break
-        least = r["n"]
-    table = counted.filter(F.col("n") >= least).toArrow()
-    words = table["word"].to_numpy().view(np.uint64) & _UPPER
-    order = np.argsort(words)
-    return Unigrams(
-        words[order], table["n"].to_numpy()[order], table["train"].to_numpy()[order],
-        sum(r["n"] * r["words"] for r in levels), sum(r["train"] for r in levels), sum(r["words"] for r in levels),
-    )
+def number_keys(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct words and bigrams of texts that begin at ``first``.
 
+    Also, for each token, the places among them of its word and of the bigram
+    that it ends.
+    """
+    before = np.concatenate([[START], tokens[:-1]])
+    before[first] = START
+    pair = before * _PAIR + tokens
+    pair = (pair ^ (pair >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    pair ^= pair >> np.uint64(32)
+    keys, place = np.unique(np.concatenate([tokens, pair & ~_WORD]), return_inverse=True)
+    return keys, place[: len(tokens)], place[len(tokens):]
 
-def _cut(partitions: int):
-    """Bigrams of a chunk of texts by context: context, word, text and count, packed for each partition."""
+
+def _ask(partitions: int):
+    """A chunk's words and bigrams with its own counts, packed for each partition, and its texts as word numbers."""
+    edges = np.array([k * (1 << 64) // partitions for k in range(1, partitions)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 33
         for b in slices(batches, "text", CHUNK_BYTES):
             tokens, text = word_hashes(*flat_text(b.column("text")))
-            context = np.concatenate([[START], tokens[:-1]])[: len(tokens)]
-            context[_heads(text)] = START
-            word = tokens & _UPPER
-            bucket = (context % np.uint64(partitions)).astype(np.int64)
-            order = np.lexsort((text, word, context, bucket))
-            context, word, text, bucket = context[order], word[order], text[order].astype(np.int32), bucket[order]
-            new = _heads(context, word, text)
-            count = np.diff(np.append(new, len(order))).astype(np.int32)
+            keys, word, pair = number_keys(tokens, _heads(text))
             role = b.column("role").to_numpy().astype(np.uint8)
-            cuts = np.searchsorted(bucket[new], np.arange(partitions + 1))
-            buckets = [-1, *np.flatnonzero(np.diff(cuts)).tolist()]
-            n_tokens = np.bincount(text, minlength=len(b)).astype(np.int64) if len(b) else np.zeros(0, np.int64)
-            values = [pack(b.column("doc_id").to_numpy(), role, n_tokens)]
-            for k in buckets[1:]:
-                part = slice(cuts[k], cuts[k + 1])
-                at = new[part]
-                values.append(pack(context[at], word[at], text[at], count[part], role))
+
+            def count(chosen: np.ndarray) -> np.ndarray:
+                return sum(np.bincount(at[chosen], minlength=len(keys)) for at in (word, pair)).astype(np.int32)
+
+            n, tuning = count(role[text] != HELD_OUT), count(role[text] == TUNE)
+            # frequent words get small numbers, which take less room
+            times = np.bincount(word, minlength=len(keys))
+            words = np.flatnonzero(times)
+            words = words[np.argsort(-times[words], kind="stable")]
+            number = np.zeros(len(keys), np.int32)
+            number[words] = np.arange(len(words))
+            # the texts keep a negative bucket of their own chunk
+            buckets = [-1 - chunk]
+            values = [pack(b.column("doc_id").to_numpy(), role, np.bincount(text, minlength=len(b)),
+                           np.diff(keys[words], prepend=np.uint64(0)), number[word])]
+            cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+            for k, (start, end) in enumerate(zip(cuts, cuts[1:])):
+                if end > start:
+                    buckets.append(k)
+                    values.append(pack(np.diff(keys[start:end], prepend=np.uint64(0)), n[start:end], tuning[start:end]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(buckets, pa.int32()), pa.array([chunk] * len(buckets), pa.int64()), pa.array(values, pa.binary())],
+                [pa.array(buckets, pa.int64()), pa.array([chunk] * len(buckets), pa.int64()), pa.array(values, pa.binary())],
                 ["bucket", "chunk", "value"],
             )
             chunk += 1
@@ -168,89 +134,139 @@ def _cut(partitions: int):
     return run
 
 
-def learn_weights(level: np.ndarray, estimates: np.ndarray, count: np.ndarray, levels: int) -> np.ndarray:
-    """Mixture weights for each level of context frequency, by expectation maximisation.
+def _answer(group: pd.DataFrame) -> pd.DataFrame:
+    """Counts over all chunks for each request of one partition; its first row has the totals of the partition's words."""
+    if group["bucket"].iloc[0] < 0:
+        return group.assign(words=0, tokens=0, tuning=0)
+    parts = [unpack(v, np.uint64, np.int32, np.int32) for v in group["value"]]
+    keys = np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in parts])
+    order = np.argsort(keys)
+    new = _heads(keys[order])
+    size = np.diff(np.append(new, len(keys)))
+    n, tuning = (np.add.reduceat(np.concatenate([p[k] for p in parts])[order], new, dtype=np.int64) for k in (1, 2))
+    is_word = (keys[order[new]] & _WORD) == _WORD
+    answers = np.empty((2, len(keys)), np.int64)
+    answers[:, order] = np.repeat([n, tuning], size, axis=1)
+    # only tuning texts need to know what tuning texts hold
+    answers[1, np.concatenate([p[2] for p in parts]) == 0] = 0
+    cuts = np.cumsum([0, *(len(p[0]) for p in parts)])
+    first = np.arange(len(group)) == 0
+    return group.assign(
+        value=[pack(*answers[:, a:b]) for a, b in zip(cuts, cuts[1:])],
+        words=first * np.count_nonzero(n[is_word]), tokens=first * n[is_word].sum(), tuning=first * tuning[is_word].sum(),
+    )
+
+
+class Chunk:
+    """The texts of a chunk, and the corpus counts of what is in them.
 
-    ``estimates`` has one column for each part of the mixture.  A few
-    imagined observations keep levels without tuning data at even odds.
+    ``word``, ``context`` and ``pair`` are the places of each token's counts
+    in ``n`` (without held-out documents) and ``train`` (nor tuning ones; right
+    only for what occurs in the chunk's tuning texts).
     """
-    prior = np.array([0.3, 0.6, 0.1])
-    weights = np.tile(prior, (levels, 1))
-    for _ in range(ROUNDS if len(level) else 0):
-        share = weights[level] * estimates
-        share *= (count / share.sum(axis=1))[:, None]
-        sums = np.stack([np.bincount(level, share[:, k], levels) for k in range(3)], axis=1) + 2 * prior
-        weights = sums / sums.sum(axis=1, keepdims=True)
-    return weights
+
+    def __init__(self, parts: list[dict]):
+        own, *answers = (p["value"] for p in sorted(parts, key=lambda p: p["bucket"]))
+        self.doc_id, self.role, self.size, words, number = unpack(own, np.int64, np.uint8, np.int64, np.uint64, np.int32)
+        words = np.cumsum(words, dtype=np.uint64)
+        self.text = np.repeat(np.arange(len(self.size)), self.size)
+        first = np.cumsum(self.size) - self.size
+        _, self.word, self.pair = number_keys(words[number], first)
+        # a text's start is as frequent as its end, the last token
+        self.context = np.concatenate([self.word[-1:], self.word[:-1]])
+        self.context[first] = self.word[-1]
+        self.n, tuning = (np.concatenate(c) for c in zip(*(unpack(v, np.int64, np.int64) for v in answers)))
+        self.train = self.n - tuning
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    for b in batches:
+        for parts in b.column("parts"):
+            yield Chunk(parts.as_py())
+
+
+def _tuning_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each bigram occurs in a chunk's tuning texts; training counts of it, its context and its word."""
+    for c in _chunks(batches):
+        tokens = np.flatnonzero(c.role[c.text] == TUNE)
+        if len(tokens):
+            _, first, times = np.unique(c.pair[tokens], return_index=True, return_counts=True)
+            at = tokens[first]
+            value = pack(times, c.train[c.pair[at]], c.train[c.context[at]], c.train[c.word[at]])
+            yield pa.RecordBatch.from_arrays([pa.array([value], pa.binary())], ["value"])
 
 
 def _level(context_count: np.ndarray) -> np.ndarray:
     return np.log2(context_count + 1).astype(np.int64)
 
 
-def _score(unigrams):
-    """Per chunk of texts, sums over the contexts of one partition: log counts, known tokens, log probabilities."""
-
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        if group["bucket"].iloc[0] < 0:
-            return group[["chunk", "value"]].assign(about=True)
-        shared = Unigrams(**unigrams.value)
-        parts = [unpack(v, np.uint64, np.uint64, np.int32, np.int32, np.uint8) for v in group["value"]]
-        base = np.cumsum([0, *(len(p[4]) for p in parts)])
-        context, word, count = (np.concatenate([p[k] for p in parts]) for k in (0, 1, 3))
-        text = np.concatenate([p[2] + b for p, b in zip(parts, base)])
-        role = np.concatenate([p[4] for p in parts])[text]
-        order = np.lexsort((word, context))
-        context, word, count, text, role = (a[order] for a in (context, word, count, text, role))
-
-        pair, own = _heads(context, word), _heads(context)
-        pair_size, own_size = np.diff(np.append(pair, len(order))), np.diff(np.append(own, len(order)))
-
-        def sums(weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return np.repeat(np.add.reduceat(weight, pair), pair_size), np.repeat(np.add.reduceat(weight, own), own_size)
-
-        uniform = 1 / (shared.distinct + 1)
-        seen, around = sums(np.where(role == TRAIN, count, 0).astype(np.int64))
-        tune = role == TUNE
-        estimates = np.stack(
-            [seen[tune] / np.maximum(around[tune], 1), shared.estimate(word[tune], True), np.full(tune.sum(), uniform)], axis=1
-        )
-        weights = learn_weights(_level(around[tune]), estimates, count[tune], 64)
-
-        seen, around = sums(np.where(role != HELD_OUT, count, 0).astype(np.int64))
-        w = weights[_level(around)]
-        w[around == 0, 0] = 0
-        p = w[:, 0] * seen / np.maximum(around, 1) + w[:, 1] * shared.estimate(word, False) + w[:, 2] * uniform
-        words = count * (context != START)
-        columns = [
-            np.bincount(text, words * np.log10(around + 1.0), base[-1]),
-            np.bincount(text, words * (around > 0), base[-1]).astype(np.int32),
-            np.bincount(text, count * np.log10(p / w.sum(axis=1)), base[-1]).astype(np.float32),
-        ]
-        values = [pack(*(c[a:b] for c in columns)) for a, b in zip(base, base[1:])]
-        return pd.DataFrame({"chunk": group["chunk"], "value": values, "about": False})
+def _expect(weights: np.ndarray, train_tokens: int, distinct: int):
+    """Expected uses of each part of the mixture, by level of context frequency."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((LEVELS, 3))
+        for b in batches:
+            for value in b.column("value"):
+                times, pair, context, word = unpack(value.as_py(), *[np.int64] * 4)
+                level = _level(context)
+                estimates = [pair / np.maximum(context, 1), word / max(train_tokens, 1), np.full(len(pair), 1 / (distinct + 1))]
+                share = weights[level] * np.stack(estimates, axis=1)
+                share *= (times / share.sum(axis=1))[:, None]
+                sums += np.stack([np.bincount(level, share[:, k], LEVELS) for k in range(3)], axis=1)
+        used = np.flatnonzero(sums.sum(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(sums[used, k]) for k in range(3))], ["level", "a", "b", "c"])
 
     return run
 
 
-def _total(tokens: int, distinct: int, texts: int):
-    """Add up the sums of a chunk's texts."""
+def learn_weights(bigrams: DataFrame, train_tokens: int, distinct: int) -> np.ndarray:
+    """Mixture weights for each level of context frequency, by expectation maximisation over all tuning bigrams.
+
+    A few imagined observations keep levels without tuning data at even odds.
+    """
+    prior = np.array([0.3, 0.6, 0.1])
+    weights = np.tile(prior, (LEVELS, 1))
+    for _ in range(ROUNDS):
+        expected = bigrams.mapInArrow(_expect(weights, train_tokens, distinct), "level long, a double, b double, c double")
+        found = expected.groupBy("level").agg(*(F.sum(c).alias(c) for c in "abc")).collect()
+        if not found:
+            break
+        sums = np.tile(2 * prior, (LEVELS, 1))
+        for r in found:
+            sums[r["level"]] += r["a"], r["b"], r["c"]
+        weights = sums / sums.sum(axis=1, keepdims=True)
+    return weights
+
+
+def _score(weights: np.ndarray, tokens: int, distinct: int):
+    """One row for each text of the chunks."""
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        doc_id, role, n = unpack(group["value"][group["about"]].iloc[0], np.int64, np.uint8, np.int64)
-        # the end of a text is a token too, but the context of none
-        logs, known, score = np.full(len(n), np.log10(texts + 1)), np.full(len(n), int(texts > 0)), np.zeros(len(n))
-        for value in group["value"][~group["about"]]:
-            a, b, c = unpack(value, np.float64, np.int32, np.float32)
-            logs, known, score = logs + a, known + b, score + c
-        return pd.DataFrame({
-            "doc_id": doc_id, "held_out": role == HELD_OUT, "n_tokens": n, "n_known": known, "train_tokens": tokens,
-            "base_score": logs - n * np.log10(tokens + distinct + 1), "score": score,
-        })
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for c in _chunks(batches):
+            around, n = c.n[c.context], c.n[c.word]
+            w = weights[_level(around)]
+            w[around == 0, 0] = 0
+            p = w[:, 0] * c.n[c.pair] / np.maximum(around, 1) + w[:, 1] * n / max(tokens, 1) + w[:, 2] / (distinct + 1)
+
+            def add(values: np.ndarray) -> np.ndarray:
+                return np.bincount(c.text, values, len(c.size))
+
+            columns = {
+                "doc_id": c.doc_id, "held_out": c.role == HELD_OUT, "n_tokens": c.size, "n_known": add(n > 0).astype(np.int64),
+                "train_tokens": np.full(len(c.size), tokens), "base_score": add(np.log10(n + 1)) - c.size * np.log10(tokens + distinct + 1),
+                "score": add(np.log10(p / w.sum(axis=1))),
+            }
+            yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
 
     return run
 
 
+def ask_counts(rows: DataFrame) -> DataFrame:
+    """Requests of all chunks (bucket, chunk, value) for partitions of about ``PARTITION_BYTES`` of text each."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0]
+    return rows.mapInArrow(_ask(-(-(size or 1) // PARTITION_BYTES)), "bucket long, chunk long, value binary")
+
+
 def score_documents(documents: DataFrame, held_out, tuning) -> DataFrame:
     """Score every whole text by a model of those that are not ``held_out``.
 
@@ -265,12 +281,19 @@ def score_documents(documents: DataFrame, held_out, tuning) -> DataFrame:
     rows = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("text").cast("string"), role.alias("role")
     )
-    size, texts = rows.agg(F.sum(F.octet_length("text")), F.count(F.when(F.col("role") != HELD_OUT, 1))).first()
-    unigrams = count_unigrams(rows)
-    shared = documents.sparkSession.sparkContext.broadcast(vars(unigrams))
-    bigrams = rows.mapInArrow(_cut(-(-(size or 1) // PARTITION_BYTES)), "bucket int, chunk long, value binary")
-    sums = bigrams.groupBy("bucket").applyInPandas(_score(shared), "chunk long, value binary, about boolean")
-    return sums.groupBy("chunk").applyInPandas(
-        _total(unigrams.tokens, unigrams.distinct, texts),
+    totals = ("words", "tokens", "tuning")
+    answers = ask_counts(rows).groupBy("bucket").applyInPandas(
+        _answer, "bucket long, chunk long, value binary, words long, tokens long, tuning long"
+    )
+    chunks = reliable_checkpoint(
+        answers.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "value")).alias("parts"), *(F.sum(c).alias(c) for c in totals))
+    )
+    distinct, tokens, tuned = (n or 0 for n in chunks.agg(*(F.sum(c) for c in totals)).first())
+    parts = chunks.select("parts")
+    bigrams = parts.mapInArrow(_tuning_bigrams, "value binary").persist()
+    weights = learn_weights(bigrams, tokens - tuned, distinct)
+    bigrams.unpersist()
+    return parts.mapInArrow(
+        _score(weights, tokens, distinct),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

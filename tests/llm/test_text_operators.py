@@ -93,6 +93,51 @@ def test_language_model(documents, rows):
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
 
 
+def interpolated(texts: dict, held, tuning) -> dict:
+    """Scores by plain counting: {id: log10 probability} of tokenised texts."""
+    pairs = {d: list(zip(["start", *t], [*t, "end"])) for d, t in texts.items()}
+
+    def count(chosen):
+        both = collections.Counter(p for d, t in pairs.items() if chosen(d) for p in t)
+        around, word = collections.Counter(), collections.Counter()
+        for (a, b), n in both.items():
+            around[a] += n
+            word[b] += n
+        return both, around, word, max(sum(word.values()), 1)
+
+    def estimates(counts, a, b):
+        both, around, word, total = counts
+        return int(math.log2(around[a] + 1)), np.array([both[a, b] / max(around[a], 1), word[b] / total, 1 / (distinct + 1)])
+
+    known = count(lambda d: not held(d))
+    distinct, prior = len(known[2]), np.array([0.3, 0.6, 0.1])
+    train = count(lambda d: not held(d) and not tuning(d))
+    tuned = [estimates(train, *p) for d, t in pairs.items() if tuning(d) and not held(d) for p in t]
+    weights = collections.defaultdict(lambda: prior)
+    for _ in range(language_model.ROUNDS):
+        sums = collections.defaultdict(lambda: 2 * prior)
+        for level, e in tuned:
+            sums[level] = sums[level] + weights[level] * e / (weights[level] @ e)
+        weights.update({k: v / v.sum() for k, v in sums.items()})
+
+    def log(a, b):
+        level, e = estimates(known, a, b)
+        w = weights[level] * [known[1][a] > 0, 1, 1]
+        return math.log10(w @ e / w.sum())
+
+    return {d: sum(log(*p) for p in t) for d, t in pairs.items()}
+
+
+def test_rare_words_keep_their_own_counts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "ROUNDS", 2)
+    twice = " ".join(f"w{i}" for i in range(300_001))
+    texts = {0: twice, 1: twice, 2: "once upon", 3: "w5 w9 upon w7", 4: "upon once", 5: "w8 w3", 6: "never seen"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = by_id(language_model.score_documents(df, F.col("doc_id") >= 4, F.col("doc_id") == 3))
+    expected = interpolated({d: t.split() for d, t in texts.items()}, lambda d: d >= 4, lambda d: d == 3)
+    assert {d: found[d]["score"] for d in range(2, 7)} == pytest.approx({d: expected[d] for d in range(2, 7)})
+
+
 def _lower(text):
     return (text or "").encode().lower()
 
