@@ -138,6 +138,19 @@ def test_rare_words_keep_their_own_counts(spark, monkeypatch):
     assert {d: found[d]["score"] for d in range(2, 7)} == pytest.approx({d: expected[d] for d in range(2, 7)})
 
 
+def test_followers_of_a_frequent_word_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PARTITION_BYTES", 20_000)
+    texts = [(i, " ".join(f"the {w}" for w in invented(i, 500).split()), language_model.TRAIN) for i in range(40)]
+    asked = language_model.ask_counts(spark.createDataFrame(texts, "doc_id long, text string, role int").repartition(4)).collect()
+    chunks = {r["chunk"] for r in asked}
+    sizes, times = collections.Counter(), collections.Counter(r["bucket"] for r in asked)
+    for r in asked:
+        sizes[r["bucket"]] += len(r["value"])
+    shared = [sizes[b] for b in sizes if b >= 0]
+    assert len(shared) > 4 and max(shared) < 1.5 * min(shared)
+    assert all(n <= (len(chunks) if b >= 0 else 1) for b, n in times.items())
+
+
 def _lower(text):
     return (text or "").encode().lower()
 
