@@ -128,6 +128,17 @@ def interpolated(texts: dict, held, tuning) -> dict:
     return {d: sum(log(*p) for p in t) for d, t in pairs.items()}
 
 
+@pytest.mark.parametrize("size", [None, 3000])
+def test_mixture_weights_do_not_depend_on_partitions(documents, rows, monkeypatch, size):
+    monkeypatch.setattr(language_model, "ROUNDS", 4)
+    if size:
+        monkeypatch.setattr(language_model, "PARTITION_BYTES", size)
+        monkeypatch.setattr(language_model, "CHUNK_BYTES", size)
+    found = by_id(language_model.score_documents(documents, F.col("doc_id") % 7 == 2, F.col("doc_id") % 7 == 3))
+    expected = interpolated({d: _lower(t).split() for d, t, *_ in rows}, lambda d: d % 7 == 2, lambda d: d % 7 == 3)
+    assert {d: r["score"] for d, r in found.items()} == pytest.approx(expected)
+
+
 def test_rare_words_keep_their_own_counts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "ROUNDS", 2)
     twice = " ".join(f"w{i}" for i in range(300_001))
