@@ -13,6 +13,7 @@ import os
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from termflow.llm import exact_dedup, packing, quality, simhash, suffix_dedup
 from termflow.session import scratch_path
@@ -42,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return _only(docs, groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _decode(kept: pd.Series) -> pd.Series:
     """Text of the remaining bytes; characters that lost a part are left out."""
     return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))

@@ -12,7 +12,7 @@ from termflow.plans import jobs
 
 def test_results_are_found_again_and_follow_the_tables(spark, data_root, tmp_path):
     for name in ("term_records", "upload_files", "degree_programs"):
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")  # writable, whatever the source
     folder = str(tmp_path)
     root, n = jobs.output_root(spark, folder), jobs.build_trajectories(spark, folder).count()
     jobs.clear_cache()
