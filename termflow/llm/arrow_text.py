@@ -95,3 +95,14 @@ def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rows: int
         part = slice(i, i + rows)
         out[ends[i] - lengths[i]: ends[part][-1]] = data[ranges(starts[part], lengths[part])]
     return out
+
+
+def list_matrix(column: pa.Array, width: int, fill: int = 0) -> np.ndarray:
+    """Lists of integers as rows of a matrix; shorter lists are filled up."""
+    lengths = np.asarray(pc.list_value_length(column), np.int64)
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    if len(lengths) and (lengths == width).all():
+        return values.reshape(-1, width)
+    out = np.full((len(lengths), width), fill, np.int64)
+    out[np.arange(width) < lengths[:, None]] = values
+    return out

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termflow.llm.arrow_text import list_matrix
 from termflow.session import reliable_checkpoint
 
 #: Pivots, and sampled vectors that they are drawn from; both bounded whatever the table's size.
@@ -30,24 +31,13 @@ DATA_ROWS = 2_000_000
 _EXACT = 2.0**53
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Lists as rows of an int64 matrix; shorter vectors end in zeros."""
-    lengths = np.asarray(pa.compute.list_value_length(column), np.int64)
-    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    if len(lengths) and (lengths == width).all():
-        return values.reshape(-1, width)
-    out = np.zeros((len(lengths), width), np.int64)
-    out[np.arange(width) < lengths[:, None]] = values
-    return out
-
-
 def _nearest(pivots: np.ndarray):
     """Add the nearest pivot and the distance from it."""
     norms = (pivots * pivots).sum(axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = _matrix(b.column("vector"), pivots.shape[1]).astype(np.float64)
+            x = list_matrix(b.column("vector"), pivots.shape[1]).astype(np.float64)
             cell = np.argmin(norms - 2 * (x @ pivots.T), axis=1) if len(x) else np.zeros(0, np.int64)
             away = np.sqrt(((x - pivots[cell]) ** 2).sum(axis=1))
             yield pa.RecordBatch.from_arrays(
@@ -122,7 +112,7 @@ def _solve(width: int, k: int):
                     if kept is not None:
                         yield hits()
                     task, queries, query_ids, kept = key[:3], [], [], None
-                x, ids = _matrix(part.column("vector"), width), part.column("vec_id").to_numpy()
+                x, ids = list_matrix(part.column("vector"), width), part.column("vec_id").to_numpy()
                 if key[3] == 0:
                     queries.append(x)
                     query_ids.append(ids)
@@ -206,10 +196,10 @@ def top_k(vectors: DataFrame, is_query, k: int) -> DataFrame:
     return local.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def quantise(embeddings: DataFrame, scale: int = 64) -> DataFrame:
-    """vec_id and floor(scale * x) of every component; vectors with a null or non-finite component are left out."""
+def quantise(embeddings: DataFrame, scale: int = 64, *others: str) -> DataFrame:
+    """vec_id, ``others`` and floor(scale * x) of every component; vectors with a null or non-finite component are left out."""
     x = F.col("embedding").cast("array<double>")
     finite = ~F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     return embeddings.filter(x.isNotNull() & finite).select(
-        "vec_id", F.transform(x, lambda v: F.floor(v * scale)).alias("vector")
+        "vec_id", *others, F.transform(x, lambda v: F.floor(v * scale)).alias("vector")
     )

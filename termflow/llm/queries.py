@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from termflow.llm import (
     byte_bpe,
     exact_dedup,
+    fill_middle,
     knn_join,
     language_model,
     packing,
@@ -22,7 +23,9 @@ from termflow.llm import (
     sharding,
     simhash,
     suffix_dedup,
+    warc,
 )
+from termflow.session import reliable_checkpoint, remove_folder, scratch_path
 
 SHARDS = 40
 TOP_K = 20
@@ -97,3 +100,27 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best hits, among all vectors, of every vector whose id is a multiple of twenty."""
     vectors = knn_join.quantise(_table(spark, data_dir, "embeddings"))
     return knn_join.top_k(vectors, F.col("vec_id") % QUERY_STEP == 0, TOP_K)
+
+
+def rearrange_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each text was cut for filling in its middle, and digests of the new text and of the old one rebuilt from it."""
+    texts = fill_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return texts.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("formatted", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("formatted"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back: size and digest of each payload, and what revisits refer to."""
+    folder = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    found = warc.read_archives(spark, folder)
+    records = reliable_checkpoint(found.select(
+        "page_id", F.octet_length("payload").cast("long").alias("n_bytes"),
+        F.coalesce(F.sha1("payload"), "digest").alias("payload_digest"), "record_type", "refers_to",
+    ))
+    remove_folder(spark, folder)
+    return warc.resolve_revisits(records).select(
+        "page_id", F.col("n_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    )
