@@ -59,3 +59,26 @@ def test_pipeline_stages(spark, data_root):
     assert docs.filter("n_chars <> char_length(text)").count() == 0
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == before
+
+
+def test_stages_with_odd_rows(spark, data_root):
+    """Made-up rows: repeated and missing ids, missing texts, columns named like those of the operators."""
+    import corpus_pipeline
+
+    labels, docs = (spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("labels", "documents"))
+    good = [r["text"] for r in docs.join(labels.filter("quality = 1"), "doc_id").orderBy("doc_id").limit(6).collect()]
+    texts = [(1, good[0]), (1, good[0]), (1, good[1]), (None, good[2]), (None, good[3]), (2, None), (3, ""), (4, good[0] + " "), (5, good[4] + good[0])]
+    clash = ("rest", "kept_id", "row", "keep_id", "score", "component_id", "mark")
+    schema = "doc_id long, text string, n_chars long, " + ", ".join(f"{c} int" for c in clash)
+    rows = spark.createDataFrame([(i, t, len(t or ""), *[7] * len(clash)) for i, t in texts], schema)
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        left[name] = stage(spark, rows, f"{data_root}/sf0.001").collect()
+        assert all(r[c] == 7 for r in left[name] for c in clash) and left[name][0].__fields__ == rows.columns
+        assert stage(spark, rows.limit(0), f"{data_root}/sf0.001").count() == 0
+    ids = {name: sorted((r["doc_id"] or 0 for r in found)) for name, found in left.items()}
+    assert ids["exact dedup"] == [0, 0, 1, 1, 1, 2, 4, 5]  # one row of document 1 stays, so all do; of the empty ones the first
+    assert ids["repeated passages"] == sorted(i or 0 for i, _ in texts)
+    assert [r["text"] for r in left["repeated passages"] if r["doc_id"] == 5] == [good[4]]
+    scored = corpus_pipeline.keep_good(spark, rows, f"{data_root}/sf0.001")
+    assert scored.columns == rows.columns and scored.filter("doc_id = 1").count() == 3

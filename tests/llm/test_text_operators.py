@@ -223,7 +223,7 @@ def test_repeated_passages(documents, rows, monkeypatch, partition_bytes):
     monkeypatch.setattr(suffix_dedup, "PARTITION_BYTES", partition_bytes)
     frequent = suffix_dedup.sample_buckets(documents.select("doc_id", "text"), 50).frequent
     assert len(frequent) or partition_bytes > 500
-    first, found = {}, by_id(suffix_dedup.remove_repeats(documents))
+    first, found = {}, by_id(suffix_dedup.remove_repeats(documents).select("row.doc_id", "*"))
     for d, t, *_ in sorted(rows):
         text = (t or "").encode()
         gone = np.zeros(len(text) + 1, np.int8)
@@ -236,6 +236,22 @@ def test_repeated_passages(documents, rows, monkeypatch, partition_bytes):
         assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == (len(text), gone.sum(), spans, kept)
 
 
+def test_suffix_ranks_are_those_of_a_sort():
+    data = np.random.default_rng(1).integers(97, 99, 400).astype(np.uint8)
+    padded, starts = np.concatenate([data, np.zeros(20, np.uint8)]), np.arange(380)
+    for length in (3, 8, 13, 20):
+        texts = [padded[s: s + length].tobytes() for s in starts]
+        assert suffix_dedup.suffix_ranks(padded, starts, length).tolist() == [sorted(texts).index(t) for t in texts]
+
+
+def test_rows_that_share_an_id_keep_their_own_passages(spark):
+    a, b, c = (invented(i, 30) for i in (1, 2, 3))
+    rows = [(1, a), (2, a + b), (2, c), (2, c), (None, b), (None, c + "!"), (None, "x" + c), (3, b)]
+    found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted(((r["row"]["doc_id"], bytes(r["kept"]).decode()) for r in found), key=repr)
+    assert kept == sorted([(1, a), (2, b), (2, c), (2, c), (None, ""), (None, "!"), (None, "x"), (3, "")], key=repr)
+
+
 def test_packing(documents, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
