@@ -4,6 +4,10 @@ Documents of low quality go, then exact copies, near copies and repeated
 passages, and what is left is packed.  Each stage takes the session, the
 documents that its predecessor kept, and the folder of the other tables; its
 result is written as Parquet and read again for the next one.
+
+Rows that share a doc_id, or have none, count as one document: they stay or go
+together, and each keeps its own text.  A null text is an empty one.  Columns
+besides doc_id, text and n_chars are passed on unread, whatever their names.
 """
 
 from __future__ import annotations
@@ -16,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from termflow.llm import exact_dedup, packing, quality, simhash, suffix_dedup
-from termflow.session import scratch_path
+from termflow.session import remove_folder, scratch_path
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``kept``, with all their columns."""
-    ids = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """The documents whose ids are in ``kept``, with all their columns; a null id only equals another one."""
+    same = F.col("docs.doc_id").eqNullSafe(F.col("kept.doc_id"))
+    return docs.alias("docs").join(kept.select("doc_id").alias("kept"), same, "left_semi")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,10 +54,10 @@ def _decode(kept: pd.Series) -> pd.Series:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; the documents themselves stay."""
-    kept = suffix_dedup.remove_repeats(docs).select(F.col("doc_id").alias("kept_id"), _decode("kept").alias("rest"))
-    rest = docs.drop("text").join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))).withColumn("text", F.col("rest"))
-    return rest.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Cut passages that an earlier document has; the documents themselves stay, a null text as an empty one."""
+    rest = suffix_dedup.remove_repeats(docs).select("row", _decode("kept").alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    return rest.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -76,5 +80,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "corpus-pipeline")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{i}")
+        if i:
+            remove_folder(spark, f"{folder}/{i - 1}")
         docs = spark.read.parquet(f"{folder}/{i}")
     return docs
