@@ -2,7 +2,7 @@
 
 ``data_dir`` holds the store's tables as Parquet (``term_records``,
 ``upload_files``, ``degree_programs``, ``score_requests``,
-``metric_reports``, ``events``).  Jobs that store tables (audit, quarantine,
+``metric_reports``, ``snapshot_files``, ``events``).  Jobs that store tables (audit, quarantine,
 clean records, trajectories, model, responses) write them under a folder of
 the session's ``spark.checkpoint.dir``, which on a cluster names shared
 storage.
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termflow.operators import automaton, cleaning, evaluation, features, markov, model, requests
-from termflow.session import checkpoint_root, files_version, path_exists, reliable_checkpoint
-from termflow.sources import reports, store
+from termflow.session import checkpoint_root, files_version, path_exists, reliable_checkpoint, scratch_path, spread
+from termflow.sources import reports, snapshots, store, tables, workbooks
 
 _CACHE: dict = {}
 
@@ -451,9 +451,52 @@ def train_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
                                        os.path.join(root, "metrics_full"))
 
 
-def directory_training_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Train from every processed CSV of ``folder``; model and short metrics in ``out_dir``."""
+# -------------------------------------------------------------- snapshots
+
+
+def _snapshots(spark, data_dir):
+    return read_table(spark, data_dir, "snapshot_files")
+
+
+def scan_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the training directories' files, read from their bytes."""
+    return snapshots.scan_directory(_snapshots(spark, data_dir))
+
+
+def audit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a training run would find in each stored snapshot file."""
+    return snapshots.audit_snapshots(_snapshots(spark, data_dir))
+
+
+def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every stored workbook's first sheet, cells by header."""
+    return workbooks.scan_workbooks(spread(_snapshots(spark, data_dir)).filter(F.lower("path").endswith(".xlsx")))
+
+
+def train_from_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train one model from the latest snapshot of every root; stores the model and its metrics document."""
+    from termflow.plans import training
+
+    rows = reliable_checkpoint(snapshots.latest_snapshots(_snapshots(spark, data_dir)))
+    files = rows.filter("row_num = 0")
+    n_files, unreadable = files.agg(F.count(F.lit(1)), F.min(F.when(F.col("outcome") != "ok", F.col("path")))).first()
+    if not n_files:
+        raise tables.EmptySourceError("no root has a snapshot to train from")
+    if unreadable:
+        raise snapshots.UnreadableSnapshotError(f"{unreadable} can't be read")
+    data = rows.filter("row_num > 0")
+    root = scratch_path(spark, "snapshot-training")
+    run = training.snapshot_training(snapshots.typed(data, "root"), f"{root}/model", f"{root}/metrics")
+    return run.select(
+        F.lit(n_files).cast("long").alias("n_files"), F.lit(data.count()).cast("long").alias("n_rows"),
+        "n_samples", "n_train", "n_test", "accuracy_test", "recall_macro",
+    )
+
+
+def directory_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train from every file of the training directories; stores the model and short metrics."""
     from termflow.plans import training
 
-    return training.directory_training(spark, folder, os.path.join(out_dir, "model"),
-                                       os.path.join(out_dir, "metrics_short"))
+    rows = scan_directory(spark, data_dir).filter("row_num > 0").withColumn("root", store.directory_of(F.col("path")))
+    root = scratch_path(spark, "directory-training")
+    return training.directory_training(reliable_checkpoint(rows), f"{root}/model", f"{root}/metrics_short")

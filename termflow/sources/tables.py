@@ -34,7 +34,8 @@ def union_batches(frames: list[DataFrame]) -> DataFrame:
 
 def _workbook_table(spark: SparkSession, paths: list[str]) -> DataFrame:
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    rows = workbooks.scan_workbooks(files)
+    damaged = F.raise_error(F.concat(F.lit("damaged workbook: "), "path"))
+    rows = workbooks.scan_workbooks(files).withColumn("cells", F.when(F.col("row_num") > 0, F.col("cells")).otherwise(damaged))
     # column names: a small, bounded set
     headers = sorted(r[0] for r in rows.select(F.explode("cells.header").alias("h")).distinct().collect())
 
