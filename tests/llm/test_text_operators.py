@@ -196,6 +196,33 @@ def test_quality_model_learns_held_out_labels(spark):
     assert sum(test) / len(test) > 0.95
 
 
+@pytest.mark.parametrize("letters, space", [("aeioulnrst", " "), ("абвгдежзик", " "), ("日本語学校先生車電話", "")])
+def test_quality_tells_words_apart(letters, space):
+    """Made-up texts of both labels have the same letters and lengths and differ only in their words."""
+    r = random.Random(1)
+    size = 1 if not space else 5
+    words = letters if not space else ["".join(r.choices(letters, k=size)) for _ in range(60)]
+    half = len(words) // 2
+    bags, labels = [], []
+    for i in range(400):
+        text = space.join(r.choices(words[:half] if i % 2 else words[half:], k=120))
+        data = np.frombuffer(text.encode(), np.uint8)
+        bags.append(quality.encode_passages(data, np.array([0, len(data)]))[0])
+        labels.append(i % 2)
+    model = quality.fit(bags[:300], np.array(labels[:300], np.float32), epochs=15)
+    scores = [model.score(b, np.array([0]))[0] for b in bags[300:]]
+    assert np.mean((np.array(scores) > 0.5) == labels[300:]) > 0.95
+
+
+def test_words_are_counted_by_passage():
+    texts = ["It's one, ONE  two", "", "...", "one" + "x" * 2_000]
+    data = [t.encode() for t in texts]
+    x, first = quality.encode_passages(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    words = x[:, quality.N_PAIRS + 1:] ** 2
+    assert first.tolist() == [0, 1, 2, 3] and [int((w > 0).sum()) for w in words[:3]] == [4, 0, 0]
+    assert words[0].max() == pytest.approx(0.4) and all(w.sum() == pytest.approx(1) for w in words[3:])
+
+
 def test_quality_gradients():
     r = np.random.default_rng(1)
     bags = [r.random((n, quality.N_FEATURES)).astype(np.float64) for n in (1, 3, 2)]
