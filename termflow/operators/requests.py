@@ -152,6 +152,12 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def requested_features(requests: DataFrame) -> DataFrame:
+    """The four feature values, as numbers, of every request that passes validation."""
+    fields = zip(("ppp", "ppa", "state_code", "program_code"), REQUEST_FIELDS)
+    return _validated(requests).filter("status = 200").select(*(F.col(f"p.{field}.num").alias(name) for name, field in fields))
+
+
 def request_status_counts(validated: DataFrame) -> DataFrame:
     """Requests per (status, error), repeats counted, and their distinct ids."""
     return validated.groupBy("status", "error").agg(

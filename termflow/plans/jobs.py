@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termflow.operators import automaton, cleaning, evaluation, features, markov, model, requests
+from termflow.operators import automaton, cleaning, evaluation, features, markov, model, requests, skew
 from termflow.session import checkpoint_root, files_version, path_exists, reliable_checkpoint, scratch_path, spread
 from termflow.sources import reports, snapshots, store, tables, workbooks
 
@@ -33,7 +33,7 @@ def clear_cache() -> None:
 
 def _version(spark: SparkSession, data_dir: str) -> str:
     """Changes when the folder's record tables do."""
-    return files_version(spark, f"{data_dir}/{{term_records,upload_files,degree_programs}}.parquet")
+    return files_version(spark, [f"{data_dir}/{t}.parquet" for t in ("term_records", "upload_files", "degree_programs")])
 
 
 def _key(spark: SparkSession, data_dir: str, what: str):
@@ -392,6 +392,12 @@ def request_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_status_counts(validate_requests(spark, data_dir))
 
 
+def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the service is asked about students like those the model learned from."""
+    asked = requests.requested_features(read_table(spark, data_dir, "score_requests"))
+    return skew.serving_skew(asked, _samples(spark, data_dir), features.FEATURES)
+
+
 def coerce_request_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.coerce_request_codes(read_table(spark, data_dir, "score_requests"), _codes(spark, data_dir))
 

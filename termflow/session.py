@@ -44,11 +44,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def files_version(spark: SparkSession, pattern: str) -> str:
-    """A digest of the names, sizes and times of the files or folders that match a glob."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p) or []
-    seen = sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in found)
+def files_version(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of these tables' times, and of their files' number and total size at any depth.
+
+    The file system sums up each table in one call, so jobs can ask for the version
+    often, however many partitions there are.
+    """
+    seen = []
+    for path in paths:
+        p = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+        total = fs.getContentSummary(p)
+        seen.append((path, fs.getFileStatus(p).getModificationTime(), total.getLength(), total.getFileCount(), total.getDirectoryCount()))
     return hashlib.sha256(repr(seen).encode()).hexdigest()[:16]
 
 

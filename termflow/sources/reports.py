@@ -7,8 +7,13 @@ by JVM expressions (higher-order functions for the arrays), with no shuffle.
 
 from __future__ import annotations
 
+import json
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The JSON grammar of the documents: NaN is a number, single quotes are not
 # strings.
@@ -146,35 +151,51 @@ DISPLAY_NAMES = {
 }
 
 
-def model_drift(reports: DataFrame) -> DataFrame:
-    """Change of each run's metrics and importances since its store's previous run that has them."""
-    p = parse_reports(reports).filter("valid")
-    parts = {
-        k: F.from_json(F.col("body"), f"{k} map<string,string>", JSON_OPTIONS)[k]
-        for k in ("validacion", "resultado", "importancias_features", "importancias")
+def _finite(x) -> float | None:
+    """A JSON number as a float; None for anything else and for what no double holds."""
+    if isinstance(x, bool) or not isinstance(x, (int, float)):
+        return None
+    try:
+        x = float(x)
+    except OverflowError:
+        return None
+    return x if math.isfinite(x) else None
+
+
+def _metrics_of(body: str | None) -> list[tuple[str, float]]:
+    """Headline figures and importances of a metrics document; nothing if it is no JSON object."""
+    try:
+        doc = json.loads(body or "")
+    except (ValueError, RecursionError):
+        return []
+    if not isinstance(doc, dict):
+        return []
+    validation, result, new, old = (
+        doc[k] if isinstance(doc.get(k), dict) else {} for k in ("validacion", "resultado", "importancias_features", "importancias")
+    )
+    places = {
+        "accuracy_test": [validation.get("accuracy_test"), validation.get("accuracy"), result.get("accuracy_test"), result.get("accuracy"), doc.get("accuracy")],
+        "recall_macro": [result.get("recall_macro"), validation.get("recall_macro")],
     }
+    places = {**{k: [new.get(k), old.get(k)] for k in [*new, *old]}, **places}
+    found = ((k, next((x for x in map(_finite, values) if x is not None), None)) for k, values in places.items())
+    return [(k.encode("utf-8", "replace").decode(), x) for k, x in found if x is not None]
 
-    def finite(c: Column) -> Column:
-        x = c.try_cast("double")
-        return F.when(F.abs(x) < float("inf"), x)
-
-    val, res = parts["validacion"], parts["resultado"]
-    top = F.from_json(F.col("body"), "accuracy string", JSON_OPTIONS)["accuracy"]
-    accuracy = F.coalesce(*(finite(c) for c in (val["accuracy_test"], val["accuracy"], res["accuracy_test"], res["accuracy"], top)))
-    recall = F.coalesce(finite(res["recall_macro"]), finite(val["recall_macro"]))
-    new, old = (
-        F.map_filter(F.transform_values(F.coalesce(parts[k], F.create_map().cast("map<string,string>")), lambda _, v: finite(v)),
-                     lambda _, v: v.isNotNull())
-        for k in ("importancias_features", "importancias")
-    )
-    weights = F.map_concat(new, F.map_filter(old, lambda k, _: ~F.map_contains_key(new, k)))
-    headline = F.map_filter(
-        F.create_map(F.lit("accuracy_test"), accuracy, F.lit("recall_macro"), recall), lambda _, v: v.isNotNull()
+
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("metric", T.StringType()), T.StructField("value", T.DoubleType())])))
+def _recorded_metrics(body: pd.Series) -> pd.Series:
+    return body.map(lambda b: [{"metric": k, "value": x} for k, x in _metrics_of(b)])
+
+
+def model_drift(reports: DataFrame) -> DataFrame:
+    """Change of each run's metrics and importances since its store's previous run that has them.
+
+    Documents are read as the service reads them: of a repeated key the last value
+    counts, and a quoted number is text.
+    """
+    rows = reports.select(
+        "report_id", "written_at", F.substring_index("path", "/", 2).alias("root"), F.inline(_recorded_metrics("body"))
     )
-    rows = p.select(
-        "report_id", "written_at", F.substring_index("path", "/", 2).alias("root"),
-        F.explode(F.concat(F.map_entries(headline), F.map_entries(weights))).alias("e"),
-    ).select("report_id", "written_at", "root", F.col("e.key").alias("metric"), F.col("e.value").alias("value"))
     names = F.create_map(*(F.lit(x) for pair in DISPLAY_NAMES.items() for x in pair))
     before = Window.partitionBy("root", "metric").orderBy("written_at", "report_id")
     rows = rows.withColumn("previous_report_id", F.lag("report_id").over(before)).withColumn("previous_value", F.lag("value").over(before))

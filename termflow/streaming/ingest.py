@@ -34,6 +34,11 @@ UPLOAD_SCHEMA = (
     "uploaded_at timestamp, uploaded_by string"
 )
 
+RECORD_SCHEMA = (
+    "file_id bigint, row_num bigint, student_id string, period string, program string, ppp double, ppa double, "
+    "status string, remarks string"
+)
+
 INGEST_ORDER = ("period", "row_num")
 
 
@@ -50,6 +55,17 @@ def _considered(uploads: DataFrame) -> DataFrame:
     return uploads.filter(p.contains(store.LANDING_MARKER) & (p.endswith(".csv") | p.endswith(".xlsx")))
 
 
+def records_of(uploads: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows of these uploads' files.
+
+    The range of their ids is a filter that reaches the scan: files arrive in order
+    of id, so a batch reads the part of the table that holds its own files.
+    """
+    low, high = uploads.agg(F.min("file_id"), F.max("file_id")).first()
+    near = records.filter(F.col("file_id").between(low, high) if low is not None else F.lit(False))
+    return near.join(file_level(uploads.select("file_id").distinct()), "file_id", "left_semi")
+
+
 def audit_each_file(uploads: DataFrame, records: DataFrame) -> DataFrame:
     """Audit outcome of every upload judged alone (no directory rule)."""
     files = store.supplied_columns(uploads.select("file_id", "path", "n_bytes", "headers", "uploaded_at"))
@@ -75,6 +91,7 @@ def label_files(ok_files: DataFrame, records: DataFrame, rules=automaton.DEFAULT
 def ingest_batch(batch: DataFrame, batch_id: int, records: DataFrame, out_dir: str) -> None:
     """Process one micro-batch of uploads; rewriting the same batch is harmless."""
     ups = _considered(batch)
+    records = records_of(ups, records)
     audit = audit_each_file(ups, records).select(
         "file_id", "path", "uploaded_at", "outcome", "has_ppp", "has_ppa", "has_status")
     audit = audit.persist()
@@ -108,12 +125,34 @@ def start_ingest(uploads_stream: DataFrame, records: DataFrame, out_dir: str, ch
     return w.start()
 
 
-def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final view: rows of the latest upload of each path, when that upload is ok."""
+def _latest_uploads(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest upload of each path: path, file_id, batch and outcome."""
     manifest = spark.read.parquet(os.path.join(out_dir, "manifest"))
     # a file delivered again in a later batch has rows in both: only the winning entry's count
     latest = manifest.groupBy("path").agg(F.max(F.struct("uploaded_at", "file_id", "batch", "outcome")).alias("m"))
-    current_ok = latest.filter(F.col("m.outcome") == "ok").select("m.file_id", "m.batch")
+    return latest.select("path", "m.file_id", "m.batch", "m.outcome")
+
+
+def read_quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Raw rows of the latest upload of each path, when that upload failed its audit.
+
+    An upload without rows gives one with row_num 0.  A later upload of a path takes the
+    rows of an earlier one out of this view, whatever its own outcome.
+    """
+    failed = _latest_uploads(spark, out_dir).filter(F.col("outcome") != "ok")
+    held = spark.read.schema(f"{RECORD_SCHEMA}, batch int").parquet(os.path.join(out_dir, "quarantine"))
+    own = held.join(file_level(failed.select("file_id", "batch")), ["file_id", "batch"], "left_semi").drop("batch")
+    # few rows per file reach the right side: one for each failed upload
+    none = failed.join(own.select("file_id").distinct(), "file_id", "left_anti").select("file_id", F.lit(0).cast("long").alias("row_num"))
+    rows = own.unionByName(none, allowMissingColumns=True)
+    return rows.join(file_level(failed.select("file_id", "path", "outcome")), "file_id").select(
+        "file_id", "path", "outcome", "row_num", *(c.split()[0] for c in RECORD_SCHEMA.split(", ")[2:])
+    )
+
+
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Final view: rows of the latest upload of each path, when that upload is ok."""
+    current_ok = _latest_uploads(spark, out_dir).filter(F.col("outcome") == "ok").select("file_id", "batch")
     rows = spark.read.schema(_trajectory_schema() + ", batch int").parquet(os.path.join(out_dir, "rows"))
     return rows.join(file_level(current_ok), ["file_id", "batch"], "left_semi").select(*automaton.TRAJECTORY_COLUMNS)
 
@@ -162,7 +201,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, records: DataFrame, state_dir:
 
     # Row checks of this batch's uploads only; earlier batches' checks are kept.
     checks_dir = os.path.join(state_dir, "row_checks")
-    own = records.join(file_level(batch.select("file_id")), "file_id", "left_semi")
+    own = records_of(batch, records)
     store.row_checks(own).write.mode("overwrite").parquet(os.path.join(checks_dir, f"batch={batch_id}"))
     checks = spark.read.schema("file_id bigint, n_rows bigint, any_bad_id boolean, any_bad_period boolean, batch int")\
         .parquet(checks_dir).filter(F.col("batch") <= batch_id).drop("batch")
@@ -171,7 +210,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, records: DataFrame, state_dir:
     prev = _latest_version(spark, table_dir, below=batch_id)  # a replay must not read what it replaces
     batch_files = batch.select("file_id")
     failed = audited.join(file_level(batch_files), "file_id", "left_semi").filter(F.col("outcome") != "ok")
-    store.quarantined_rows(failed, records).write.mode("overwrite").parquet(
+    store.quarantined_rows(failed, own).write.mode("overwrite").parquet(
         os.path.join(state_dir, "quarantine", f"batch={batch_id}"))
     ok = audited.filter(F.col("outcome") == "ok")
     recs = records.join(file_level(ok.select("file_id")), "file_id", "left_semi")

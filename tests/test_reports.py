@@ -68,3 +68,16 @@ def test_model_drift_follows_each_store(spark):
     found = {(r["report_id"], r["metric"]): (r["previous_report_id"], r["change"]) for r in reports.model_drift(df).collect()}
     assert found == {(1, "accuracy_test"): (None, None), (1, "PPP"): (None, None), (2, "accuracy_test"): (None, None),
                      (3, "accuracy_test"): (1, 0.25), (3, "PPP"): (1, 0.75)}
+
+
+def test_drift_takes_numbers_as_the_service_reads_them(spark):
+    """Made-up documents: quoted and huge numbers, repeated keys, sections of another kind."""
+    bodies = [
+        '{"accuracy": "0.5", "importancias": {"PPP": 0.1, "PPP": 0.2, "PPA": true}}',
+        '{"accuracy": 0.25, "accuracy": 0.5, "resultado": [], "validacion": {"recall_macro": 1e999, "accuracy_test": NaN}}',
+        '{"resultado": {"recall_macro": 1}, "importancias_features": {"PPP": "x", "é": 2}, "importancias": {"PPP": 0.7}} ',
+        '[{"accuracy": 1}]', '{"accuracy": 1} x', "",
+    ]
+    found = reports.model_drift(_reports(spark, bodies)).collect()
+    assert sorted((r.report_id, r.metric, r.value) for r in found) == [
+        (0, "PPP", 0.2), (1, "accuracy_test", 0.5), (2, "PPP", 0.7), (2, "recall_macro", 1.0), (2, "é", 2.0)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +88,24 @@ def test_extreme_values_keep_the_job_running(spark):
     found = {(r["request_id"], r["field"]): r["code"] for r in requests.coerce_request_codes(df, codes).collect()}
     assert found[3, "ESTADO_ACTUAL_ENCODED"] == 7 and found[3, "PROGRAMA_ENCODED"] == 9220000000000000000
     assert found[2, "ESTADO_ACTUAL_ENCODED"] is None
+
+
+def test_serving_skew_against_sorted_values(spark, data_root):
+    from termflow.operators import features, skew
+    from termflow.plans import jobs
+
+    folder = f"{data_root}/sf0.01"
+    found = {r["feature"]: r for r in jobs.serving_skew(spark, folder).collect()}
+    asked = jobs.validate_requests(spark, folder).filter("status = 200").toPandas()
+    known = jobs.training_set(spark, folder).toPandas()
+    for f in features.FEATURES:
+        a, b = np.sort(asked[f].to_numpy(float)), np.sort(known[f].to_numpy(float))
+        at = np.concatenate([a, b])
+        distance = np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b)).max()
+        outside = int(((a < b[0]) | (a > b[-1])).sum())
+        assert (found[f]["n_requests"], found[f]["n_outside"]) == (len(a), outside)
+        assert abs(found[f]["distance"] - distance) < 1e-12
+    one = spark.createDataFrame([(1.0,), (float("inf"),)], "x double")
+    r = skew.serving_skew(one.limit(0), one, ("x",)).first()
+    assert (r["n_requests"], r["n_outside"], r["distance"]) == (0, 0, None)
+    assert skew.serving_skew(one.filter("x > 1"), one.filter("x = 1"), ("x",)).first()["distance"] == 1.0

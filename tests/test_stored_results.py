@@ -28,6 +28,21 @@ def test_results_are_found_again_and_follow_the_tables(spark, data_root, tmp_pat
     assert jobs.audit_sources(spark, folder).filter(F.col("file_id") == gone).isEmpty()
 
 
+def test_a_new_file_in_a_partition_is_seen(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001"
+    for name in ("upload_files", "degree_programs"):
+        shutil.copyfile(f"{source}/{name}.parquet", tmp_path / f"{name}.parquet")
+    records, folder = spark.read.parquet(f"{source}/term_records.parquet"), str(tmp_path)
+    half = records.withColumn("half", F.col("file_id") % 2)
+    path = f"{folder}/term_records.parquet"
+    half.filter("row_num % 2 = 0").write.partitionBy("half").parquet(path)
+    root, n = jobs.output_root(spark, folder), jobs.audit_sources(spark, folder).agg(F.sum("n_rows")).first()[0]
+    # into the folder of a partition that is there already
+    half.filter("half = 1 and row_num % 2 = 1").drop("half").write.mode("append").parquet(f"{path}/half=1")
+    assert jobs.output_root(spark, folder) != root
+    assert jobs.audit_sources(spark, folder).agg(F.sum("n_rows")).first()[0] > n
+
+
 def test_threshold_sensitivity_agrees_with_the_state_counts(spark, data_root):
     folder = f"{data_root}/sf0.001"
     found = jobs.threshold_sensitivity(spark, folder).collect()

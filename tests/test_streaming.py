@@ -44,6 +44,36 @@ def test_stream_scoring_equals_batch(spark, data_root):
     assert_same_rows(streamed, batch.toPandas())
 
 
+def test_quarantine_follows_the_latest_uploads(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="quarantine-", dir="/tmp")
+    inbox, out, ckpt = (os.path.join(root, x) for x in ("inbox", "out", "ckpt"))
+    records, uploads = (jobs.read_table(spark, d, t) for t in ("term_records", "upload_files"))
+    _deliver_in_chunks(uploads, "uploaded_at", inbox,
+                       lambda: ingest.start_ingest(ingest.read_upload_stream(spark, inbox), records, out, ckpt))
+    # a batch that is run again after a failure changes nothing
+    first = spark.read.parquet(f"{out}/manifest").agg(F.min("batch")).first()[0]
+    ids = [r[0] for r in spark.read.parquet(f"{out}/manifest").filter(F.col("batch") == first).select("file_id").collect()]
+    again = uploads.filter(F.col("file_id").isin(ids))
+    ingest.ingest_batch(again.select(*uploads.columns), first, records, out)
+    found, kept = ingest.read_quarantined(spark, out), ingest.read_ingested(spark, out)
+    latest = uploads.toPandas().sort_values(["uploaded_at", "file_id"]).groupby("path").tail(1)
+    latest = latest[latest.path.str.contains("/landing/") & latest.path.str.endswith((".csv", ".xlsx"))]
+    outcomes = {r.file_id: r.outcome for r in ingest.audit_each_file(uploads, records).collect()}
+    rows = {k: list(g.itertuples(index=False, name=None)) for k, g in records.toPandas().groupby("file_id")}
+    expected = [
+        (f, path, outcomes[f], *values)
+        for f, path in zip(latest.file_id, latest.path) if outcomes[f] != "ok"
+        for values in ([r[1:] for r in rows[f]] if f in rows else [(0, *[None] * 7)])
+    ]
+
+    def plain(rows):  # pandas has one mark for missing values and for NaN
+        return sorted(repr(tuple(None if x != x else x for x in r)) for r in rows)
+
+    assert len({r[2] for r in expected}) > 2 and plain(found.collect()) == plain(expected)
+    assert found.join(kept, "file_id", "left_semi").isEmpty()
+
+
 def test_upsert_equals_full_rebuild(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     root = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
