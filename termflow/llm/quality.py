@@ -190,77 +190,6 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = TRAIN_DO
     return fit(bags, np.array([r["quality"] for r in found], np.float32))
 
 
-def score(self, x: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return self.forward(x, first)[0] if len(first) else np.zeros(0)
-
-    def gradients(self, x: np.ndarray, first: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
-        """Of the mean cross-entropy, in the order of the fields."""
-        p, (sizes, h, v, g, a, z) = self.forward(x, first)
-        d = (p - y) / len(y)
-        dz = np.repeat(d[:, None] * self.out, sizes, axis=0)
-        da = (dz * h).sum(axis=1)
-        de = a * (da - np.repeat(np.add.reduceat(a * da, first), sizes))
-        dv = de[:, None] * self.attend * g * (1 - v * v)
-        dg = de[:, None] * self.attend * v * g * (1 - g)
-        dh = (a[:, None] * dz + dv @ self.value.T + dg @ self.gate.T) * (1 - h * h)
-        return [x.T @ dh, h.T @ dv, h.T @ dg, (v * g).T @ de, z.T @ d, np.array([d.sum()])]
-
-
-def fit(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 60, hidden: int = 24, seed: int = 0) -> Model:
-    """Fit by Adam on mini-batches of bags, each an array of passage features."""
-    random = np.random.default_rng(seed)
-    n = N_FEATURES
-    shapes = [(n, hidden), (hidden, hidden), (hidden, hidden), (hidden,), (hidden,), (1,)]
-    model = Model(*(random.normal(0, (1 if k == 0 else 0.3), s).astype(np.float32) * (s[-1] > 1) for k, s in enumerate(shapes)))
-    model.encoder[N_PAIRS + 1:] = 0  # a word that the labelled documents lack says nothing
-    weights = list(vars(model).values())
-    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    step = 0
-    for _ in range(epochs if len(bags) else 0):
-        order = random.permutation(len(bags))
-        for at in range(0, len(order), 64):
-            chosen = order[at: at + 64]
-            x = np.vstack([bags[i] for i in chosen])
-            first = np.cumsum([0, *(len(bags[i]) for i in chosen[:-1])])
-            step += 1
-            for w, (m, s), grad in zip(weights, moments, model.gradients(x, first, labels[chosen])):
-                grad = grad + 1e-4 * w
-                m += 0.1 * (grad - m)
-                s += 0.001 * (grad * grad - s)
-                w -= 0.003 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
-    return model
-
-
-def _features_of(texts: list[str]) -> list[np.ndarray]:
-    out = []
-    for text in texts:
-        data = np.frombuffer(text.encode(), np.uint8)
-        out.append(encode_passages(data, np.array([0, len(data)]))[0])
-    return out
-
-
-def train(documents: DataFrame, labels: DataFrame, max_documents: int = TRAIN_DOCUMENTS) -> Model:
-    """Fit on labelled documents: doc_id and text; doc_id and quality (1 good, 0 bad; null rows are left out).
-
-    At most ``max_documents`` are used, those with the smallest hash of their id.
-    """
-    known = labels.filter("quality is not null").select("doc_id", F.col("quality").cast("int"))
-    chosen = known.join(documents.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id"), "quality").limit(max_documents)
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    features = rows.mapInArrow(_bags, "doc_id long, quality int, passages array<float>").collect()
-    features.sort(key=lambda r: (r["doc_id"], r["quality"], r["passages"]))
-    bags = [np.array(r["passages"], np.float32).reshape(-1, N_FEATURES) for r in features]
-    return fit(bags, np.array([r["quality"] for r in features], np.float32))
-
-
-def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        bags = [f.ravel() for f in _features_of(b.column("text").to_pylist())]
-        yield pa.RecordBatch.from_arrays(
-            [b.column("doc_id"), b.column("quality"), pa.array(bags, pa.list_(pa.float32()))], ["doc_id", "quality", "passages"]
-        )
-
-
 def score(documents: DataFrame, model: Model) -> DataFrame:
     """doc_id and score (0 to 1, higher is better) of every whole text, one row per input row; null counts as empty."""
     weights = list(vars(model).values())
