@@ -12,6 +12,7 @@ solved locally, in blocks, and the local hits are merged.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from termflow.llm.arrow_text import list_matrix
 from termflow.session import reliable_checkpoint
 
-#: Pivots, and sampled vectors that they are drawn from; both bounded whatever the table's size.
-PIVOTS = 64
-PIVOT_SAMPLE = 5_000
+#: Pivots at least and at most; between them they grow with the root of the table's size.
+PIVOTS = (64, 1_024)
 #: Queries that one task holds, and data vectors that one task compares them with.
-QUERY_ROWS = 4_000
+QUERY_ROWS = 40_000
 DATA_ROWS = 2_000_000
+#: Queries and data vectors whose products are looked at together.
+BLOCK = (2_000, 1_000)
 #: Largest integer up to which sums of doubles are exact.
 _EXACT = 2.0**53
 
@@ -94,11 +96,11 @@ def _solve(width: int, k: int):
         task, queries, query_ids, kept = None, [], [], None
 
         def hits() -> pa.RecordBatch:
-            if kept is None:
-                columns = [np.zeros(0, np.int64)] * 3
-            else:
-                row, at = np.nonzero(kept[2])
-                columns = [query_ids[row], kept[1][row, at], kept[0][row, at]]
+            found = [(np.zeros(0, np.int64),) * 3]
+            for i, (scores, ids, valid) in enumerate(kept or []):
+                row, at = np.nonzero(valid)
+                found.append((query_ids[row + i * BLOCK[0]], ids[row, at], scores[row, at]))
+            columns = [np.concatenate(c) for c in zip(*found)]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
         for b in batches:
@@ -121,10 +123,13 @@ def _solve(width: int, k: int):
                     if not queries:
                         continue
                     queries, query_ids = np.concatenate(queries), np.concatenate(query_ids)
-                    empty = np.zeros((len(queries), 0), np.int64)
-                    kept = (empty, empty, empty.astype(bool))
-                for i in range(0, len(x), 1_000):
-                    kept = best(queries, query_ids, kept, x[i: i + 1_000], ids[i: i + 1_000])
+                    starts = range(0, len(queries), BLOCK[0])
+                    empty = [np.zeros((len(queries[q: q + BLOCK[0]]), 0), np.int64) for q in starts]
+                    kept = [(e, e, e.astype(bool)) for e in empty]
+                for i in range(0, len(x), BLOCK[1]):
+                    for n, q in enumerate(starts):
+                        own, near = slice(q, q + BLOCK[0]), slice(i, i + BLOCK[1])
+                        kept[n] = best(queries[own], query_ids[own], kept[n], x[near], ids[near])
         yield hits()
 
     return run
@@ -148,7 +153,9 @@ def top_k(vectors: DataFrame, is_query, k: int) -> DataFrame:
     if not width:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     spread = F.xxhash64("vec_id")
-    sample = rows.filter(F.pmod(spread, F.lit(1_000_000)) < 1_000_000 * min(1.0, 2 * PIVOT_SAMPLE / n)).orderBy(spread, "vector").limit(PIVOTS)
+    n_pivots = min(max(PIVOTS[0], isqrt(n) // 4), PIVOTS[1])
+    some = F.pmod(spread, F.lit(1_000_000)) < 1_000_000 * min(1.0, 100 * n_pivots / n)
+    sample = rows.filter(some).orderBy(spread, "vector").limit(n_pivots)
     pivots = np.zeros((max(1, sample.count()), width))
     for row, r in enumerate(sample.collect()):
         pivots[row, : len(r["vector"])] = r["vector"]

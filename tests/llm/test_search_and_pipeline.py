@@ -14,6 +14,7 @@ def test_top_k_is_exact(spark, monkeypatch, small_tasks):
     if small_tasks:
         monkeypatch.setattr(knn_join, "QUERY_ROWS", 7)
         monkeypatch.setattr(knn_join, "DATA_ROWS", 100)
+        monkeypatch.setattr(knn_join, "BLOCK", (3, 40))
     r = np.random.default_rng(2)
     middle = r.normal(0, 1, (6, 8))
     x = middle[r.integers(0, 6, 900)] + r.normal(0, 0.2, (900, 8))
