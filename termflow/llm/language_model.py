@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from termflow.llm.arrow_text import flat_text, pack, slices, unpack
 from termflow.session import reliable_checkpoint
 
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 10 << 20
 PARTITION_BYTES = 12 << 20
 ROUNDS = 25
 #: Levels of context frequency, one for each power of two.
@@ -44,6 +44,8 @@ _UNBASE = pow(_BASE, -1, 1 << 64)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: Keys of words are odd, those of bigrams even.
 _WORD = np.uint64(1)
+#: Bigrams keep 48 bits: of 10**11 different ones less than one in a thousand shares its counts with another.
+_PAIR_BITS = ~np.uint64((1 << 16) - 1)
 START, END = np.uint64(1 << 20) | _WORD, np.uint64(2 << 20) | _WORD
 
 
@@ -91,7 +93,7 @@ def number_keys(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.n
     pair = before * _PAIR + tokens
     pair = (pair ^ (pair >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     pair ^= pair >> np.uint64(32)
-    keys, place = np.unique(np.concatenate([tokens, pair & ~_WORD]), return_inverse=True)
+    keys, place = np.unique(np.concatenate([tokens, pair & _PAIR_BITS]), return_inverse=True)
     return keys, place[: len(tokens)], place[len(tokens):]
 
 
