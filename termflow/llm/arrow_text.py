@@ -9,6 +9,7 @@ token.
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Iterator
@@ -30,6 +31,17 @@ def worker_cache(name: str) -> dict:
     return vars(shared).setdefault(name, {})
 
 
+def release_memory() -> None:
+    """Give memory that earlier tasks of this worker have freed back to the system.
+
+    Workers live on between stages, and the allocators keep what they once had.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim is not None:
+        trim(0)
+
+
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts back to back, and their n + 1 offsets; null counts as empty."""
     texts = pc.fill_null(column, "").cast(pa.large_binary())

@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflow.llm.arrow_text import slices, worker_cache
+from termflow.llm.arrow_text import release_memory, slices, worker_cache
 from termflow.operators.ordered_scan import ScanSpec, ordered_scan
 from termflow.session import reliable_checkpoint
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Words whose ids a Python worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 def _words(text: str) -> list[bytes]:
@@ -42,6 +42,7 @@ def _tokenise(tokenizer_json: str, capacity: int, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        release_memory()
         tokenizer = Tokenizer.from_str(tokenizer_json)
         known = worker_cache(f"word ids {zlib.crc32(tokenizer_json.encode())}")
         for b in slices(batches, "text", 1 << 20):

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from termflow.llm.arrow_text import flat_text, gather, pack, ranges, slices, unpack
+from termflow.llm.arrow_text import flat_text, gather, pack, ranges, release_memory, slices, unpack
 
 WINDOW = 50
 ANCHOR = 8
@@ -286,6 +286,7 @@ def _cut(buckets: Buckets, window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
+        release_memory()
 
         def batch() -> pa.RecordBatch:
             names, values = zip(*held)
