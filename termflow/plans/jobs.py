@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termflow.operators import automaton, cleaning, evaluation, features, markov, model, requests, skew
+from termflow.operators import automaton, cleaning, evaluation, features, markov, model, registrar, requests, skew
 from termflow.session import checkpoint_root, files_version, path_exists, reliable_checkpoint, scratch_path, spread
 from termflow.sources import reports, snapshots, store, tables, workbooks
 
@@ -219,6 +219,16 @@ def cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return automaton.cohort_outcomes(_labelled(spark, data_dir))
 
 
+def program_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Between which programmes students move, how many leave on probation, and their grades before and after."""
+    return registrar.program_transfers(_labelled(spark, data_dir), read_table(spark, data_dir, "degree_programs"))
+
+
+def status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's computed states held against the registrar's own status."""
+    return registrar.status_reconciliation(_labelled(spark, data_dir))
+
+
 def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each stored run's metrics since the previous run of its store."""
     return reports.model_drift(read_table(spark, data_dir, "metric_reports"))
@@ -325,6 +335,17 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.cross_validate(s, folds, _codes(spark, data_dir))
 
 
+def choose_forest_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose a forest by cross-validation on the train part; the better model is stored with its metrics."""
+    from termflow.plans import training
+
+    s, root = _samples(spark, data_dir), output_root(spark, data_dir)
+    folds = reliable_checkpoint(features.stratified_folds(s))
+    return training.choose_forest_settings(
+        s, _split(spark, data_dir), folds, _codes(spark, data_dir), f"{root}/model_chosen", f"{root}/metrics_chosen"
+    )
+
+
 def predict_current_students(spark: SparkSession, data_dir: str) -> DataFrame:
     m, codes = _saved_model(spark, data_dir)
     return model.predict_current_students(m, _labelled(spark, data_dir), codes, model.target_labels(codes))
