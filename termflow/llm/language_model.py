@@ -24,10 +24,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflow.llm.arrow_text import flat_text, pack, slices, unpack
+from termflow.llm.arrow_text import flat_text, pack, release_memory, slices, unpack
 from termflow.session import reliable_checkpoint
 
-CHUNK_BYTES = 10 << 20
+CHUNK_BYTES = 9 << 20
 PARTITION_BYTES = 12 << 20
 ROUNDS = 25
 #: Levels of context frequency, one for each power of two.
@@ -102,6 +102,7 @@ def _ask(partitions: int):
     edges = np.array([k * (1 << 64) // partitions for k in range(1, partitions)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         chunk = TaskContext.get().partitionId() << 33
         for b in slices(batches, "text", CHUNK_BYTES):
             tokens, text = word_hashes(*flat_text(b.column("text")))
@@ -182,6 +183,7 @@ class Chunk:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    release_memory()
     for b in batches:
         for parts in b.column("parts"):
             yield Chunk(parts.as_py())
