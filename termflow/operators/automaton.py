@@ -173,6 +173,12 @@ def next_states(labelled: DataFrame) -> DataFrame:
     return labelled.select("file_id", "row_num", "id", "period", "state", "next_state")
 
 
+def with_next_period(labelled: DataFrame, *columns: str) -> DataFrame:
+    """The order columns and ``columns`` of labelled rows, with the period of the same student's next row."""
+    rows = labelled.select("id", *HISTORY_ORDER, PART_COL, *columns)
+    return ordered_scan(rows, ScanSpec(key="id", order=HISTORY_ORDER, lead="period"), presorted=True)
+
+
 def write_trajectories(traj: DataFrame, path: str) -> None:
     """Overwrite the stored trajectory table (typed Parquet)."""
     traj.select(*TRAJECTORY_COLUMNS).write.mode("overwrite").parquet(path)

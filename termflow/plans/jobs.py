@@ -19,7 +19,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termflow.operators import automaton, cleaning, evaluation, features, markov, model, registrar, requests, skew
+from termflow.operators import (
+    automaton,
+    cleaning,
+    corrections,
+    evaluation,
+    features,
+    markov,
+    model,
+    registrar,
+    requests,
+    skew,
+    walk_forward,
+)
 from termflow.session import checkpoint_root, files_version, path_exists, reliable_checkpoint, scratch_path, spread
 from termflow.sources import reports, snapshots, store, tables, workbooks
 
@@ -229,6 +241,11 @@ def status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return registrar.status_reconciliation(_labelled(spark, data_dir))
 
 
+def state_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students whose state at a year's end was changed by files that came later."""
+    return corrections.state_corrections(_uploads(spark, data_dir), _records(spark, data_dir), _labelled(spark, data_dir))
+
+
 def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each stored run's metrics since the previous run of its store."""
     return reports.model_drift(read_table(spark, data_dir, "metric_reports"))
@@ -335,6 +352,11 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.cross_validate(s, folds, _codes(spark, data_dir))
 
 
+def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether models that know only the past would have predicted each of the latest five periods."""
+    return walk_forward.validate(_labelled(spark, data_dir), _codes(spark, data_dir))
+
+
 def choose_forest_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a forest by cross-validation on the train part; the better model is stored with its metrics."""
     from termflow.plans import training

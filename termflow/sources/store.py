@@ -31,17 +31,19 @@ REQUIRED_COLUMNS: tuple[str, ...] = ("id", "period", "program")
 LANDING_MARKER = "/landing/"
 
 
-def current_files(uploads: DataFrame) -> DataFrame:
+def current_files(uploads: DataFrame, *views: str) -> DataFrame:
     """Latest upload of each path (greatest uploaded_at, then file_id).
 
-    A grouped max over a struct: partial aggregation keeps a path uploaded
+    ``views`` names columns that tell several states of the store apart; each is
+    resolved on its own.  A grouped max over a struct: partial aggregation keeps a path uploaded
     very many times cheap.
     """
     latest = F.max(F.struct("uploaded_at", "file_id", "n_bytes", "headers"))
     return (
-        uploads.groupBy("path")
+        uploads.groupBy(*views, "path")
         .agg(latest.alias("u"), F.count(F.lit(1)).alias("n_uploads"))
         .select(
+            *views,
             "path",
             F.col("u.file_id").alias("file_id"),
             F.col("u.uploaded_at").alias("uploaded_at"),
@@ -62,16 +64,17 @@ def extension_of(path: Column) -> Column:
     return F.when(path.contains("."), F.lower(F.substring_index(path, ".", -1)))
 
 
-def flag_source_files(uploads: DataFrame) -> DataFrame:
+def flag_source_files(uploads: DataFrame, *views: str) -> DataFrame:
     """Current landing files with their directory, extension and selection flag.
 
     CSV files (exact-case ``.csv``) are selected; ``.xlsx`` files only in
-    directories holding no CSV.
+    directories holding no CSV.  ``views`` as in ``current_files``.
     """
-    cur = current_files(uploads).filter(F.col("path").contains(LANDING_MARKER))
-    cur = cur.select("file_id", "path", directory_of(F.col("path")).alias("directory"))
-    has_csv = cur.groupBy("directory").agg(F.bool_or(F.col("path").endswith(".csv")).alias("dir_has_csv"))
-    flagged = cur.join(has_csv, "directory").select(
+    cur = current_files(uploads, *views).filter(F.col("path").contains(LANDING_MARKER))
+    cur = cur.select(*views, "file_id", "path", directory_of(F.col("path")).alias("directory"))
+    has_csv = cur.groupBy(*views, "directory").agg(F.bool_or(F.col("path").endswith(".csv")).alias("dir_has_csv"))
+    flagged = cur.join(has_csv, [*views, "directory"]).select(
+        *views,
         "file_id",
         "path",
         "directory",
