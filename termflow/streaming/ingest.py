@@ -9,11 +9,12 @@ same path is resolved when the result is read: only the latest upload of
 each path counts.
 
 ``start_upsert``: keeps one stored trajectory table equal to the
-trajectory job over the store as it stands after each batch.  Students whose
-files changed (new uploads, the uploads they replaced, files whose selection
-changed) have their whole history recomputed; all other rows are carried
-over.  Each batch writes a new version folder; readers take the newest
-complete one.
+trajectory job over the store as it stands after each batch.  The table is cut
+into ranges of student ids.  A batch labels only the ranges anew that have
+rows in changed files (new uploads, the uploads they replaced, files whose
+selection changed); the grades as recorded are stored beside the filled ones,
+so no other file is read again.  Each batch then writes a list of the current
+folder of every range; readers take the newest complete list.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termflow.operators import automaton, cleaning
 from termflow.operators.ordered_scan import ScanSpec, ordered_scan
-from termflow.session import file_level
+from termflow.session import file_level, path_exists, reliable_checkpoint, remove_folder
 from termflow.sources import store
 
 UPLOAD_SCHEMA = (
@@ -39,6 +40,13 @@ RECORD_SCHEMA = (
     "status string, remarks string"
 )
 
+#: A row of the stored trajectories, with its grades as recorded.
+STORED_SCHEMA = (
+    "file_id bigint, row_num bigint, path string, id string, period bigint, program string, ppp double, ppa double, "
+    "source_state string, state string, symbol string, raw_ppp double, raw_ppa double"
+)
+PARTS_SCHEMA = "part string, folder string"
+
 INGEST_ORDER = ("period", "row_num")
 
 
@@ -161,7 +169,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> str | None:
-    """Newest complete version folder of the stored table (of a batch before ``below``), or None."""
+    """Newest complete version folder of a stored table (of a batch before ``below``), or None."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
@@ -176,67 +184,97 @@ def _latest_version(spark: SparkSession, table_dir: str, below: int | None = Non
     return os.path.join(table_dir, max(done)) if done else None
 
 
+def id_range():
+    """The range of the stored table that a student belongs to: ids begin with the year of entry.
+
+    A file mostly holds the students of a few years, so most ranges stay as they are.
+    """
+    start = F.substring("id", 1, 4)
+    return F.when(start.rlike("^[0-9]{4}$"), start).otherwise("other")
+
+
+def _current_parts(spark: SparkSession, state_dir: str, below: int | None = None) -> dict[str, str]:
+    """Folder of each range as of the last finished batch (before ``below``); fails if there was none."""
+    listed = _latest_version(spark, os.path.join(state_dir, "current"), below)
+    if listed is None:
+        raise FileNotFoundError("no finished batch yet")
+    return dict(spark.read.schema(PARTS_SCHEMA).parquet(listed).collect())
+
+
+def _stored_rows(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).parquet(*folders)
+
+
+def _selected_ok(uploads: DataFrame, checks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The audited files of this state of the store, and those that passed."""
+    selected = store.flag_source_files(uploads).filter("selected").select("file_id", "path")
+    described = store.supplied_columns(store.current_files(uploads).select("file_id", "n_bytes", "headers"))
+    audited = store.outcome_columns(selected.join(described, "file_id").join(checks, "file_id", "left"))
+    return audited, audited.filter("outcome = 'ok'")
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, records: DataFrame, state_dir: str,
-                 rules=automaton.DEFAULT_RULES) -> None:
-    """Merge one batch of uploads into the stored trajectory table."""
+                 rules=automaton.DEFAULT_RULES, made: list[str] | None = None) -> None:
+    """Merge one batch of uploads into the stored trajectory table.
+
+    ``made`` lists the range folders that this run has written.  Those that neither the
+    new nor the previous state of the table names are removed.
+    """
     spark = batch.sparkSession
-    log_dir = os.path.join(state_dir, "uploads")
+    log_dir, checks_dir = os.path.join(state_dir, "uploads"), os.path.join(state_dir, "row_checks")
     batch.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch={batch_id}"))
     log = spark.read.schema(UPLOAD_SCHEMA + ", batch int").parquet(log_dir).filter(F.col("batch") <= batch_id)
-    before = log.filter(F.col("batch") < batch_id).drop("batch")
-    after = log.drop("batch")
-
-    def selected_ok(uploads: DataFrame) -> DataFrame:
-        flagged = store.flag_source_files(uploads).filter("selected").select("file_id", "path")
-        cur = store.supplied_columns(store.current_files(uploads).select("file_id", "n_bytes", "headers"))
-        return flagged.join(cur, "file_id")
-
-    old_sel = selected_ok(before).select("file_id").withColumn("_old", F.lit(True))
-    new_files = selected_ok(after)
-    new_sel = new_files.select("file_id").withColumn("_new", F.lit(True))
-    changed = old_sel.join(new_sel, "file_id", "full_outer").filter(
-        F.col("_old").isNull() | F.col("_new").isNull()).select("file_id")
-    affected = records.join(file_level(changed), "file_id", "left_semi").select(
-        cleaning_id().alias("id")).distinct()
 
     # Row checks of this batch's uploads only; earlier batches' checks are kept.
-    checks_dir = os.path.join(state_dir, "row_checks")
     own = records_of(batch, records)
     store.row_checks(own).write.mode("overwrite").parquet(os.path.join(checks_dir, f"batch={batch_id}"))
     checks = spark.read.schema("file_id bigint, n_rows bigint, any_bad_id boolean, any_bad_period boolean, batch int")\
         .parquet(checks_dir).filter(F.col("batch") <= batch_id).drop("batch")
-    audited = store.outcome_columns(new_files.join(checks, "file_id", "left"))
-    table_dir = os.path.join(state_dir, "trajectories")
-    prev = _latest_version(spark, table_dir, below=batch_id)  # a replay must not read what it replaces
-    batch_files = batch.select("file_id")
-    failed = audited.join(file_level(batch_files), "file_id", "left_semi").filter(F.col("outcome") != "ok")
+    _, before = _selected_ok(log.filter(F.col("batch") < batch_id).drop("batch"), checks)
+    audited, after = _selected_ok(log.drop("batch"), checks)
+    failed = audited.join(file_level(batch.select("file_id")), "file_id", "left_semi").filter(F.col("outcome") != "ok")
     store.quarantined_rows(failed, own).write.mode("overwrite").parquet(
         os.path.join(state_dir, "quarantine", f"batch={batch_id}"))
-    ok = audited.filter(F.col("outcome") == "ok")
-    recs = records.join(file_level(ok.select("file_id")), "file_id", "left_semi")
-    recs = recs.withColumn("_id", cleaning_id()).join(affected.withColumnRenamed("id", "_id"), "_id", "left_semi")
-    fresh = automaton.build_trajectories(cleaning.impute_grades(cleaning.typed_records(ok, recs.drop("_id"))))
-    if prev is None:
-        merged = fresh
-    else:
-        kept = spark.read.parquet(prev).join(affected, "id", "left_anti")
-        kept = kept.join(file_level(ok.select("file_id")), "file_id", "left_semi")
-        merged = kept.unionByName(fresh)
-    merged.select(*automaton.TRAJECTORY_COLUMNS).write.mode("overwrite").parquet(
-        os.path.join(table_dir, f"v={batch_id:09d}"))
-
 
-def cleaning_id():
-    """The clean student id of a raw record."""
-    from termflow.functions.text import ustrip
-
-    return ustrip(F.col("student_id"))
+    came = after.join(before.select("file_id"), "file_id", "left_anti").withColumn("came", F.lit(True))
+    went = before.join(after.select("file_id"), "file_id", "left_anti").withColumn("came", F.lit(False))
+    changed = reliable_checkpoint(came.unionByName(went))
+    rows = cleaning.typed_records(changed, records_of(changed, records))
+    touched = [r[0] for r in rows.select(id_range()).distinct().collect()]
+
+    try:
+        parts = _current_parts(spark, state_dir, below=batch_id)  # a replay must not read what it replaces
+    except FileNotFoundError:
+        parts = {}
+    previous = set(parts.values())
+    if touched:
+        kept = _stored_rows(spark, [parts.pop(p) for p in touched if p in parts]).join(
+            file_level(changed.select("file_id")), "file_id", "left_anti")
+        kept = kept.withColumn("ppp", F.col("raw_ppp")).withColumn("ppa", F.col("raw_ppa")).select(*rows.columns)
+        new = rows.join(file_level(changed.filter("came").select("file_id")), "file_id", "left_semi").select(*rows.columns)
+        raw = kept.unionByName(new).withColumn("raw_ppp", F.col("ppp")).withColumn("raw_ppa", F.col("ppa"))
+        labelled = automaton.label_trajectories(cleaning.impute_grades(raw), rules)
+        folder = os.path.join(state_dir, "ranges", f"v={batch_id:09d}")
+        names = [c.split()[0] for c in STORED_SCHEMA.split(", ")]
+        labelled.select(*names, id_range().alias("part")).write.mode("overwrite").partitionBy("part").parquet(folder)
+        filled = {p: f"{folder}/part={p}" for p in touched if path_exists(spark, f"{folder}/part={p}")}
+        parts |= filled
+        if made is not None:
+            made += filled.values()
+    spark.createDataFrame(list(parts.items()), PARTS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(state_dir, "current", f"v={batch_id:09d}"))
+    for old in set(made or ()) - previous - set(parts.values()):
+        remove_folder(spark, old)
+        made.remove(old)
 
 
 def start_upsert(uploads_stream: DataFrame, records: DataFrame, state_dir: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
+    made: list[str] = []
     w = uploads_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, bid: upsert_batch(df, bid, records, state_dir)
+        lambda df, bid: upsert_batch(df, bid, records, state_dir, made=made)
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
@@ -244,7 +282,4 @@ def start_upsert(uploads_stream: DataFrame, records: DataFrame, state_dir: str,
 
 def read_upserted(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored trajectory table as of the last finished batch."""
-    v = _latest_version(spark, os.path.join(state_dir, "trajectories"))
-    if v is None:
-        raise FileNotFoundError("no finished batch yet")
-    return spark.read.parquet(v)
+    return _stored_rows(spark, list(_current_parts(spark, state_dir).values())).select(*automaton.TRAJECTORY_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -86,6 +87,31 @@ def test_upsert_equals_full_rebuild(spark, data_root):
     assert_same_rows(ingest.read_upserted(spark, state), full.toPandas())
 
 
+def test_a_batch_rewrites_only_the_ranges_it_touches(spark, tmp_path):
+    """Made-up files of two entry years; the second year's file is uploaded again with another grade."""
+    state, headers = str(tmp_path / "state"), ["ID", "PERIODO", "PROGRAMA", "PPP", "PPA"]
+
+    def upload(file_id, name, minute):
+        row = (file_id, f"store/landing/2020/{name}.csv", 10, headers, datetime(2020, 1, 1, 0, minute), "made-up")
+        return spark.createDataFrame([row], ingest.UPLOAD_SCHEMA)
+
+    def rows(file_id, student, grade):
+        return [(file_id, n, student, f"2020{n}0", "LAW", grade, grade, None, None) for n in (1, 2)]
+
+    records = spark.createDataFrame(
+        rows(1, "201800000001", 4.0) + rows(2, "201900000001", 4.0) + rows(3, "201900000001", 1.0) + rows(4, "x", 4.0), ingest.RECORD_SCHEMA)
+    made, folders = [], []
+    for batch, (file_id, name) in enumerate([(1, "a"), (2, "b"), (3, "b"), (4, "b")]):
+        for _ in range(2):  # every batch is replayed once
+            ingest.upsert_batch(upload(file_id, name, batch), batch, records, state, made=made)
+        folders.append(ingest._current_parts(spark, state))
+    assert [set(f) for f in folders] == [{"2018"}, {"2018", "2019"}, {"2018", "2019"}, {"2018", "other"}]
+    assert len({f["2018"] for f in folders}) == 1 and folders[1]["2019"] != folders[2]["2019"]
+    assert not os.path.exists(folders[1]["2019"]) and os.path.exists(folders[2]["2019"])  # one earlier state stays readable
+    found = {(r["file_id"], r["row_num"]): r["state"] for r in ingest.read_upserted(spark, state).collect()}
+    assert found == {(f, n): s for f in (1, 4) for n, s in ((1, "Primera vez en una carrera"), (2, "Continuo regular"))}
+
+
 def test_ingest_labels_each_file_alone(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     root = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
