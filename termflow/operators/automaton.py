@@ -11,7 +11,6 @@ other automata.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,8 @@ from pyspark.sql import functions as F
 from termflow.functions.checks import require_columns
 from termflow.operators.cleaning import CLEAN_COLUMNS, HISTORY_ORDER
 from termflow.operators.ordered_scan import PART_COL, ScanSpec, TransitionTable, ordered_scan
+from termflow.operators.readings import states_by_reading
+from termflow.session import reliable_checkpoint
 
 FIRST_STATE = "Primera vez en una carrera"
 FIRST_SYMBOL = "n"
@@ -208,14 +209,17 @@ def state_counts(traj: DataFrame) -> DataFrame:
 
 def threshold_sensitivity(clean_ordered: DataFrame, thresholds=(3.0, 3.1, 3.2, 3.3, 3.4, 3.5)) -> DataFrame:
     """State occupancy when both grade thresholds are moved: rows, students, and students who end there."""
-    def occupancy(threshold: float) -> DataFrame:
-        rows = label_trajectories(clean_ordered, AcademicRules(threshold, threshold))
-        return rows.groupBy(F.lit(threshold).alias("threshold"), "state").agg(
-            F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_students"),
-            F.count_if("is_last").alias("n_final"),
-        )
-
-    return reduce(DataFrame.unionByName, map(occupancy, thresholds))
+    rules = [AcademicRules(t, t) for t in thresholds]
+    coded = clean_ordered.select("id", *HISTORY_ORDER, PART_COL, F.array(*(r.condition_code() for r in rules)).alias("conditions"))
+    flagged = ordered_scan(coded, ScanSpec(key="id", order=HISTORY_ORDER, drop=HISTORY_ORDER), presorted=True)
+    table = DEFAULT_RULES.table()  # thresholds change the conditions, not the rules
+    rows = states_by_reading(reliable_checkpoint(flagged), table).select("id", "is_last", F.posexplode("states").alias("reading", "code"))
+    per_student = rows.groupBy("reading", "code", "id").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_last").alias("n_last"))
+    threshold = F.element_at(F.array(*map(F.lit, thresholds)), F.col("reading") + 1).alias("threshold")
+    state = F.element_at(F.array(*map(F.lit, table.states)), F.col("code") + 1).alias("state")
+    return per_student.groupBy("reading", "code").agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_students"), F.sum("n_last").alias("n_final")
+    ).select(threshold, state, "n_rows", "n_students", "n_final")
 
 
 def cohort_outcomes(labelled: DataFrame) -> DataFrame:

@@ -53,6 +53,21 @@ def test_corrections_of_odd_tables(spark, data_root):
     assert found.filter(F.col("known_state").eqNullSafe(F.col("corrected_state"))).isEmpty()
 
 
+def test_thresholds_read_together_equal_one_scan_each(spark, folder):
+    clean = jobs._clean_ordered(spark, folder)
+    expected = set()
+    for t in (3.0, 3.1, 3.2, 3.3, 3.4, 3.5):
+        rows = automaton.label_trajectories(clean, automaton.AcademicRules(t, t)).select("id", "state", "is_last").collect()
+        for state in {r["state"] for r in rows}:
+            own = [r for r in rows if r["state"] == state]
+            expected.add((t, state, len(own), len({r["id"] for r in own}), sum(r["is_last"] for r in own)))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")  # histories lie across batches
+    try:
+        assert {tuple(r) for r in jobs.threshold_sensitivity(spark, folder).collect()} == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_rounds_know_only_the_past(spark, folder):
     samples = []
     for rows in _histories(jobs._labelled(spark, folder)).values():
