@@ -7,16 +7,20 @@ number of shards makes the shards as equal as the groups allow.  A group that
 is larger than an even share has a shard of its own and doesn't count for the
 capacity of the others.
 
-Groups that are large against a shard are few, however many documents there
-are, and are packed one by one.  The many small ones are first joined, by a
-hash of their text, into a fixed number of bundles, so what is packed on the
-driver stays a short list of sizes.
+Best fit needs only the sizes, and groups of one size are alike.  Different
+sizes add up to at most all bytes, so ``n`` bytes have fewer than the square
+root of ``2 n`` of them.  Their counts are packed on the driver, a run of equal
+groups at a time, and each group looks up its shard by its place in the order
+of decreasing size.
 """
 
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +28,6 @@ from termflow.operators.ordered_scan import ScanSpec, ordered_scan
 from termflow.session import reliable_checkpoint
 
 ROW_BYTES = 16
-#: Small groups of one shard's worth are joined into about so many bundles.
-BUNDLES_PER_SHARD = 100
 
 
 class CapacityTree:
@@ -71,41 +73,70 @@ class CapacityTree:
         return b
 
 
-def best_fit_decreasing(sizes: list[int], capacity: int) -> tuple[list[int], int]:
-    """The shard of each size (given in descending order) and how many shards of ``capacity`` it takes."""
-    tree, shards, n = CapacityTree(), [], 0
-    for size in sizes:
-        left, shard = tree.take_tightest(size) or (capacity, n)
-        n += shard == n
-        shards.append(shard)
-        tree.add((left - size, shard))
-    return shards, n
+def best_fit_decreasing(sizes: list[tuple[int, int]], capacity: int, n_shards: int) -> list[tuple[int, int]] | None:
+    """Pack groups, given as pairs of a size and how many have it, in descending order.
 
-
-def balance(sizes: list[int], n_shards: int) -> list[int]:
-    """Shards for ``sizes`` in descending order, with the smallest capacity that best fit can meet.
-
-    Each size above the average of what remains takes a shard alone; the
+    Returns runs (shard, groups) that each take the next groups in that order,
+    or None if ``n_shards`` shards of ``capacity`` don't hold them all.
+    """
+    tree, runs, opened = CapacityTree(), [], 0
+    for size, rest in sizes:
+        while rest:
+            found = tree.take_tightest(size)
+            if found is None:
+                if opened == n_shards or size > capacity:
+                    return None
+                found = capacity, opened
+                opened += 1
+            left, shard = found
+            # the shard just filled stays the tightest one until it is too full
+            here = min(left // size, rest)
+            runs.append((shard, here))
+            tree.add((left - here * size, shard))
+            rest -= here
+    return runs
+
+
+def balance(sizes: list[tuple[int, int]], n_shards: int) -> list[tuple[int, int]]:
+    """Runs (shard, groups) for ``sizes`` as above, with the smallest capacity found that best fit can meet.
+
+    Each group above the average of what remains takes a shard alone; the
     capacity is that of the other shards.
     """
-    alone, rest = 0, sum(sizes)
-    while alone < len(sizes) and sizes[alone] * (n_shards - alone) > rest:
-        rest -= sizes[alone]
+    others, alone, rest = list(sizes), 0, sum(size * n for size, n in sizes)
+    while others and others[0][0] * (n_shards - alone) > rest:
+        size, n = others[0]
+        others[:1] = [(size, n - 1)] if n > 1 else []
+        rest -= size
         alone += 1
-    others, n_others = sizes[alone:], n_shards - alone
+    runs = [(shard, 1) for shard in range(alone)]
     if not others:
-        return list(range(alone))
-    low = -(-rest // n_others)
-    high = others[0] + low
-    best = best_fit_decreasing(others, high)[0]
+        return runs
+    n_others = n_shards - alone
+    low = high = max(-(-rest // n_others), others[0][0])
+    step = 1
+    while (best := best_fit_decreasing(others, high, n_others)) is None:
+        low, high, step = high + 1, high + step, 2 * step
     while low < high:
         middle = (low + high) // 2
-        shards, n = best_fit_decreasing(others, middle)
-        if n <= n_others:
-            best, high = shards, middle
-        else:
+        found = best_fit_decreasing(others, middle, n_others)
+        if found is None:
             low = middle + 1
-    return [*range(alone), *(alone + s for s in best)]
+        else:
+            best, high = found, middle
+    return runs + [(alone + shard, n) for shard, n in best]
+
+
+def _look_up(runs: list[tuple[int, int]]):
+    shards, counts = np.array(runs, np.int64).reshape(-1, 2).T
+    ends = np.cumsum(counts)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            run = np.searchsorted(ends, b.column("pos").to_numpy(), "right")
+            yield pa.RecordBatch.from_arrays([b.column("text_key"), pa.array(shards[run], pa.int32())], ["text_key", "shard"])
+
+    return place
 
 
 def shard_documents(documents: DataFrame, n_shards: int) -> DataFrame:
@@ -121,24 +152,15 @@ def shard_documents(documents: DataFrame, n_shards: int) -> DataFrame:
             F.col("doc_id").cast("long"),
             (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.sha2(text, 256).alias("text_key"),
+            F.unhex(F.sha2(text, 256)).alias("text_key"),
         )
     )
-    groups = rows.groupBy("text_key").agg(F.sum("size").alias("bytes"))
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    n_bundles = n_shards * BUNDLES_PER_SHARD
-    # at most n_bundles groups can be as large as an average bundle
-    bundle = F.when(F.col("bytes") * n_bundles >= total, F.col("text_key")).otherwise(
-        F.pmod(F.xxhash64("text_key"), F.lit(n_bundles)).cast("string")
-    )
-    packed = groups.withColumn("bundle", bundle).groupBy("bundle").agg(F.sum("bytes").alias("bytes")).collect()
-    packed.sort(key=lambda r: (-r["bytes"], r["bundle"]))
-    dealt = balance([r["bytes"] for r in packed], n_shards)
-    spark = documents.sparkSession
-    shards = spark.createDataFrame(
-        [(r["bundle"], s) for r, s in zip(packed, dealt)], "bundle string, shard int"
-    )
-    grouped = groups.select("text_key", bundle.alias("bundle")).join(F.broadcast(shards), "bundle").drop("bundle")
+    groups = reliable_checkpoint(rows.groupBy("text_key").agg(F.sum("size").alias("bytes")))
+    sizes = groups.groupBy("bytes").count().toPandas().sort_values("bytes", ascending=False)
+    runs = balance(list(zip(sizes["bytes"].tolist(), sizes["count"].tolist())), n_shards)
+    order = groups.select("text_key", (-F.col("bytes")).alias("order"), F.lit(0).alias("all"))
+    ranked = ordered_scan(order, ScanSpec(key="all", order=("order", "text_key"), position=True))
+    grouped = ranked.mapInArrow(_look_up(runs), "text_key binary, shard int")
     placed = rows.join(grouped, "text_key").drop("text_key")
     slots = ordered_scan(placed, ScanSpec(key="shard", order=("doc_id", "text_crc32"), position=True))
     return slots.select("doc_id", "size", "text_crc32", "shard", F.col("pos").alias("slot"))

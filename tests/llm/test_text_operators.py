@@ -314,8 +314,13 @@ def test_best_fit_is_the_textbook_one():
             for i in range(end - piece):
                 filled[first + i // each] += length
         assert sorted(50 - x for x in filled.values()) == sorted(left)
-        assert sorted(x for x in sharding.best_fit_decreasing(sizes, 50)[0]) is not None
-        assert sharding.best_fit_decreasing(sizes, 50)[1] == len(left)
+        counts = sorted(total.items(), reverse=True)
+        shards = [s for s, n in sharding.best_fit_decreasing(counts, 50, len(left)) for _ in range(n)]
+        held = collections.Counter()
+        for shard, size in zip(shards, sizes, strict=True):
+            held[shard] += size
+        assert [held[i] for i in range(len(left))] == [50 - x for x in left]
+        assert sharding.best_fit_decreasing(counts, 50, len(left) - 1) is None
 
 
 def test_shards(spark, documents, rows):
@@ -337,7 +342,32 @@ def test_a_dominant_text_leaves_the_other_shards_even(spark):
     df = spark.createDataFrame(copies + [(1000 + i, invented(i + 1, 50)) for i in range(900)], "doc_id long, text string")
     sizes = sorted(r["bytes"] for r in sharding.shard_documents(df, 10).groupBy("shard").agg(F.sum("size").alias("bytes")).collect())
     assert len(sizes) == 10 and sizes[-1] > 0.3 * sum(sizes) and sizes[-2] < 1.02 * sizes[0]
-    assert sharding.balance([50, 9, 3, 3, 3, 3], 4) == [0, 1, 2, 2, 3, 3] and sharding.balance([5, 1], 4) == [0, 1]
+    assert sharding.balance([(50, 1), (9, 1), (3, 4)], 4) == [(0, 1), (1, 1), (2, 2), (3, 2)]
+    assert sharding.balance([(5, 1), (1, 1)], 4) == [(0, 1), (1, 1)] and sharding.balance([], 4) == []
+
+
+def test_every_group_is_packed_by_its_own_size(spark):
+    r = random.Random(5)
+    texts = [invented(i, r.randint(0, 40)) for i in range(300)]
+    df = spark.createDataFrame([(i, texts[r.randrange(300)]) for i in range(700)], "doc_id long, text string")
+    found = sharding.shard_documents(df, 6).groupBy("shard").agg(F.sum("size").alias("bytes")).collect()
+    groups = collections.Counter()
+    for row in df.collect():
+        groups[row["text"]] += len(row["text"].encode()) + 16
+
+    def plain(capacity: int) -> list[int]:
+        """One group after another into the fullest shard with room."""
+        left: list[int] = []
+        for size in sorted(groups.values(), reverse=True):
+            fits = [(x, i) for i, x in enumerate(left) if x >= size]
+            if fits:
+                left[min(fits)[1]] -= size
+            else:
+                left.append(capacity - size)
+        return [capacity - x for x in left]
+
+    capacity = max(x["bytes"] for x in found)
+    assert sorted(x["bytes"] for x in found) in [sorted(plain(c)) for c in range(capacity, capacity + 50)]
 
 
 @pytest.mark.parametrize("direct", [simhash.DIRECT, 1])
