@@ -10,7 +10,9 @@ pieces then look up their place by their rank among the pieces of their length.
 from __future__ import annotations
 
 import os
+import string
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,6 +29,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Words whose ids a Python worker remembers.
 CACHED_WORDS = 200_000
+PUNCTUATION = string.punctuation.encode()
 
 
 def _words(text: str) -> list[bytes]:
@@ -35,6 +38,42 @@ def _words(text: str) -> list[bytes]:
     return (raw if b"<|" in raw else raw.lower()).split()
 
 
+def _learn(tokenizer, new: set[bytes], known: dict[bytes, bytes]) -> None:
+    """Add the ids of ``new`` words to ``known``.
+
+    Where the tokenizer parts letters from punctuation, as most do, a word and the
+    punctuation behind it are encoded apart, and plain letters skip its slow patterns.
+    """
+    others, marked = set(), []
+    model, steps = tokenizer.model, tokenizer.pre_tokenizer
+    if steps and [part for part, _ in steps.pre_tokenize_str("ab.,")] == ["ab", ".,"]:
+        for word in new:
+            core = word.rstrip(PUNCTUATION)
+            # true of ASCII letters and digits only: other characters may join what follows
+            if not core[-1:].isalnum() or b"<|" in word:
+                others.add(word)
+                continue
+            if len(core) < len(word):
+                marks = word[len(core):]
+                marked.append((word, core, marks))
+                if marks not in known:
+                    others.add(marks)
+            if core in known:
+                continue
+            if core.isalpha() and core.islower():
+                known[core] = array("I", [t.id for t in model.tokenize(core.decode())]).tobytes()
+            else:
+                others.add(core)
+    else:
+        others = new
+    others = list(others)
+    for i in range(0, len(others), 20_000):
+        part = others[i: i + 20_000]
+        found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
+    known.update((word, known[core] + known[marks]) for word, core, marks in marked)
+
+
 def _tokenise(tokenizer_json: str, capacity: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
@@ -43,18 +82,17 @@ def _tokenise(tokenizer_json: str, capacity: int, end_id: int):
         from tokenizers import Tokenizer
 
         release_memory()
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        known = worker_cache(f"word ids {zlib.crc32(tokenizer_json.encode())}")
+        name = zlib.crc32(tokenizer_json.encode())
+        known, loaded = worker_cache(f"word ids {name}"), worker_cache(f"tokenizer {name}")
+        if not loaded:
+            loaded["tokenizer"] = Tokenizer.from_str(tokenizer_json)
+        tokenizer = loaded["tokenizer"]
         for b in slices(batches, "text", 1 << 20):
             # no token spans white space, so words are encoded once and remembered
             texts = [_words(t or "") for t in b.column("text").to_pylist()]
             if len(known) > CACHED_WORDS:
                 known.clear()
-            new = list(set().union(*texts).difference(known))
-            for i in range(0, len(new), 20_000):
-                part = new[i: i + 20_000]
-                found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-                known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+            _learn(tokenizer, set().union(*texts).difference(known), known)
             rows = []
             for doc_id, words in zip(b.column("doc_id").to_pylist(), texts):
                 ids = b"".join(map(known.__getitem__, words)) + end

@@ -295,6 +295,20 @@ def test_packing(documents, rows):
     assert max(ends.values()) <= 256 and len(ends) <= 1.03 * sum(map(len, ids.values())) / 256 + 1
 
 
+def test_words_have_the_ids_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    # made up: punctuation behind letters that may or may not join it
+    text = "It's. foo' a$., “x”. é. İ. ½. x<|endoftext|>. a_b_ 中文. a\u0338. \u0338. x'S! 'S ... a...b. a\x01. \xa0. 7., ª. ok, ok"
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for whole in (text, text.replace("<|", ""), "", "İSTANBUL, Über, a."):
+        known: dict[bytes, bytes] = {}
+        words = packing._words(whole)
+        packing._learn(tokenizer, set(words), known)
+        ids = np.frombuffer(b"".join(known[w] for w in words), "<u4").tolist()
+        assert ids == tokenizer.encode(whole, add_special_tokens=False).ids
+
+
 def test_best_fit_is_the_textbook_one():
     r = random.Random(3)
     for _ in range(30):
