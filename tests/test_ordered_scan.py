@@ -97,3 +97,28 @@ def test_scan_lead_of_plain_column_and_union_safe(spark):
     other = out.limit(0)
     got = {(r["user"], r["t"]): r["next_kind"] for r in other.unionByName(out).collect()}
     assert got == {("u", 1): "b", ("u", 2): "c", ("u", 3): None, ("v", 1): None}
+
+
+def test_first_pass_reads_only_what_it_sums_up(spark, monkeypatch):
+    from termflow.operators import ordered_scan as scans
+
+    make = scans._make_summary_fn
+
+    def watched(spec, schema):
+        summarise = make(spec, schema)
+
+        def fn(batches):
+            def narrow():
+                for batch in batches:
+                    if set(batch.schema.names) != {"id", "grade", "_part"}:
+                        raise ValueError(f"read {batch.schema.names}")
+                    yield batch
+
+            return summarise(narrow())
+
+        return fn
+
+    monkeypatch.setattr(scans, "_make_summary_fn", watched)
+    rows = spark.createDataFrame([("a", 1, 2.0, "x"), ("a", 2, None, "y"), ("b", 1, None, "z")], "id string, n int, grade double, remark string")
+    out = scans.ordered_scan(rows, scans.ScanSpec(key="id", order=("n",), fills=("grade",)))
+    assert sorted((r.id, r.n, r.grade, r.remark) for r in out.collect()) == [("a", 1, 2.0, "x"), ("a", 2, 2.0, "y"), ("b", 1, 0.0, "z")]
