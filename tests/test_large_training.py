@@ -49,6 +49,23 @@ def test_shared_points_give_as_good_a_forest_that_can_be_stored(spark, samples,
     assert by_row == pytest.approx(share)
 
 
+def test_rows_alike_to_the_forest_are_scored_once(samples, codes):
+    labels = model.target_labels(codes)
+    fitted = model.fit_forest(samples, codes, replace(PARAMS, max_bins=8))
+    scored = []
+
+    def predictor(stages, rows, names):
+        scored.append(rows.count())
+        return model.predict(stages, rows, names)
+
+    columns = ["row_num", "ppp", "next_state", "prediction_label", "confidence"]
+    rows = samples.withColumn("ppa", F.when(F.col("row_num") % 7 > 0, F.col("ppa")))  # some grades are missing
+    shared = model.predict_shared(fitted, rows, labels, predictor).select(columns)
+    assert scored[0] <= 9 * 9 * 3 * 2
+    assert shared.count() == 20_000
+    assert shared.exceptAll(model.predict(fitted, rows, labels).select(columns)).count() == 0
+
+
 def test_no_samples_have_no_accuracy(samples, codes):
     fitted = model.fit_forest(samples, codes, PARAMS)
     assert model.accuracy_on(fitted, samples.limit(0), model.target_labels(codes)) == (0, None)
