@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from termflow.operators import automaton, markov
+from termflow.operators import automaton, markov, ordered_scan
+from termflow.plans import jobs
 
 
 def test_forecast_moves_and_keeps_students(spark):
@@ -20,3 +21,12 @@ def test_cohort_outcomes(spark):
                                "id string, period long, path string, row_num long, file_id long, state string")
     found = {tuple(r)[:5]: r["mean_steps"] for r in automaton.cohort_outcomes(df).collect()}
     assert found == {(1, "s", 2, 2, 1.0): 0, (1, "t", 2, 2, 1.0): pytest.approx(1.5), (2, "s", 1, 1, 1.0): 0}
+
+
+@pytest.mark.parametrize("job", [jobs.cohort_outcomes, jobs.program_transfers])
+def test_labelled_histories_are_not_sorted_again(spark, data_root, monkeypatch, job):
+    folder = f"{data_root}/sf0.001"
+    jobs._labelled(spark, folder)
+    sorts = []
+    monkeypatch.setattr(ordered_scan, "order_rows", lambda *args: sorts.append(args))
+    assert job(spark, folder).count() > 0 and not sorts
