@@ -164,3 +164,13 @@ def test_classify_periods_flags_every_row_of_the_first_period(spark):
            for r in automaton.classify_periods(automaton.label_trajectories(cleaning.clean_ordered(uploads, recs))).collect()}
     assert got == {1: ("recuperacion", True), 2: ("pap", True), 3: ("exclusion", False)}
     assert automaton.classify_periods(automaton.label_trajectories(cleaning.clean_ordered(uploads, recs))).filter(F.col("first_period")).count() == 2
+
+
+def test_only_periods_with_several_rows_are_grouped(spark, capsys):
+    rows = [(1, n, "a.csv", "s", p, float(g), 3.0) for n, (p, g) in enumerate([(201010, 4), (201010, 4), (201020, 3), (201110, 2), (201110, 3)])]
+    clean = spark.createDataFrame([*rows, (2, 1, "b.csv", "s", 201010, 4.0, 3.0), (2, 2, "b.csv", "t", 201110, 4.0, 3.0)],
+                                  "file_id long, row_num long, path string, id string, period long, ppp double, ppa double")
+    found = cleaning.repeated_periods(clean)
+    assert {tuple(r) for r in found.collect()} == {("s", 201010, 3, 2, True), ("s", 201110, 2, 1, False)}
+    found.explain()
+    assert "is_first" in capsys.readouterr().out
