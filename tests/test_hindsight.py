@@ -8,7 +8,7 @@ from datetime import timezone
 import pytest
 from pyspark.sql import functions as F
 
-from termflow.operators import automaton, cleaning, model, requests, walk_forward
+from termflow.operators import automaton, cleaning, corrections, model, requests, walk_forward
 from termflow.plans import jobs
 from termflow.streaming import report, scoring
 
@@ -115,3 +115,13 @@ def test_report_counts_every_request_once(spark, folder, tmp_path):
         plain.add((client, hour, n, len(different), sum(causes.values()), main))
     found = {(r[0], r[1].astimezone(timezone.utc), *r[2:]) for r in report.read_report(spark, out).collect()}
     assert any(r[3] < r[2] for r in plain) and found == plain
+
+
+def test_a_file_uploaded_again_unchanged_changes_no_history(spark):
+    schema = "file_id long, id string, period long, path string, row_num long, ppp double, ppa double, years array<int>, replaced boolean"
+    rows = [(f, "a", 202010, "x.csv", n, 4.0, None, years, True) for f, years in ((1, [2020]), (2, [2021])) for n in (1, 2)]
+    other = (3, "b", 202010, "y.csv", 1, 4.0, 4.0, [2020, 2021], False)
+    changed = [(1, "c", 202010, "x.csv", 3, 2.0, 2.0, [2020], True), (2, "c", 202010, "x.csv", 3, 4.0, 2.0, [2021], True)]
+    held = corrections.join_versions(spark.createDataFrame([*rows, other, *changed], schema))
+    assert held.count() == 5
+    assert [r["id"] for r in corrections.changed_histories(held, [2020, 2021]).collect()] == ["c"]
