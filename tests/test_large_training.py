@@ -69,3 +69,13 @@ def test_rows_alike_to_the_forest_are_scored_once(samples, codes):
 def test_no_samples_have_no_accuracy(samples, codes):
     fitted = model.fit_forest(samples, codes, PARAMS)
     assert model.accuracy_on(fitted, samples.limit(0), model.target_labels(codes)) == (0, None)
+
+
+def test_split_ranks_all_rows_of_a_label_and_carries_features(samples):
+    found = features.stratified_split(samples, keep=features.FEATURES).toPandas()
+    assert set(features.FEATURES) <= set(found.columns) and len(found) == 20_000
+    order = samples.select("row_num", F.xxhash64(F.lit(features.SEED), "file_id", "row_num").alias("h")).toPandas()
+    ranked = found.merge(order, on="row_num").sort_values("h")
+    for label, quota in features.train_quotas(features.label_counts(samples)).items():
+        assert ranked[ranked.next_state == label].split.tolist()[:quota] == ["train"] * quota
+        assert set(ranked[ranked.next_state == label].split.tolist()[quota:]) == {"test"}
