@@ -71,6 +71,12 @@ def test_no_samples_have_no_accuracy(samples, codes):
     assert model.accuracy_on(fitted, samples.limit(0), model.target_labels(codes)) == (0, None)
 
 
+def test_deep_forests_are_dealt_to_few_partitions():
+    deep, usual = model.ForestParams(max_depth=10), model.ForestParams()
+    assert usual.dealt_partitions() == usual.partitions
+    assert deep.dealt_partitions() * 2 ** deep.max_depth <= 4 * usual.dealt_partitions() * 2 ** usual.max_depth
+
+
 def test_split_ranks_all_rows_of_a_label_and_carries_features(samples):
     found = features.stratified_split(samples, keep=features.FEATURES).toPandas()
     assert set(features.FEATURES) <= set(found.columns) and len(found) == 20_000
