@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from termflow.operators import features, model
+from termflow.operators import features, model, requests
 
 PARAMS = model.ForestParams(n_estimators=10, max_points=2_000)
 
@@ -66,6 +66,22 @@ def test_rows_alike_to_the_forest_are_scored_once(samples, codes):
     assert shared.exceptAll(model.predict(fitted, rows, labels).select(columns)).count() == 0
 
 
+def test_each_request_body_is_read_once(spark, samples, codes, tmp_path):
+    fitted = model.fit_forest(samples, codes, replace(PARAMS, max_bins=8))
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def body(i):  # requests made up for this test
+        read.add(1)
+        return f'{{"PPP": {i % 50 / 10}, "PPA": {i % 40 / 10}, "ESTADO_ACTUAL_ENCODED": {i % 3}, "PROGRAMA_ENCODED": {i % 2}}}'
+
+    table = spark.range(0, 1_000, 1, spark.sparkContext.defaultParallelism).select(
+        F.col("id").alias("request_id"), F.lit(None).cast("timestamp").alias("received_at"), body.asNondeterministic()("id").alias("body"))
+    requests.write_responses(table, fitted, model.target_labels(codes), str(tmp_path / "responses"))
+    assert read.value == 1_000
+    assert spark.read.parquet(str(tmp_path / "responses")).filter("status = 200").count() == 1_000
+
+
 def test_no_samples_have_no_accuracy(samples, codes):
     fitted = model.fit_forest(samples, codes, PARAMS)
     assert model.accuracy_on(fitted, samples.limit(0), model.target_labels(codes)) == (0, None)
