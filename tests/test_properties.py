@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from termflow.functions import text
 from termflow.operators import automaton, markov
 from termflow.operators.automaton import DEFAULT_RULES
 from termflow.operators.ordered_scan import ScanSpec, ordered_scan
@@ -64,3 +65,10 @@ def test_period_classification_needs_no_shuffle(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     plan = automaton.classify_periods(jobs._labelled(spark, d))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_white_space_is_stripped_at_both_ends_only(spark):
+    # texts made up for this test
+    texts = ["", " ", "a", "é", " a", "a ", "\u3000a b\t", "é a", "a é ", " é ", "a b", "~", "!", "\x7f", None]
+    rows = spark.createDataFrame([(t, None if t is None else t.strip(text.UNICODE_WHITE_SPACE)) for t in texts], "given string, bare string")
+    assert rows.filter(~text.ustrip("given").eqNullSafe(F.col("bare"))).collect() == []
