@@ -74,6 +74,14 @@ def records_of(uploads: DataFrame, records: DataFrame) -> DataFrame:
     return near.join(file_level(uploads.select("file_id").distinct()), "file_id", "left_semi")
 
 
+def dealt_rows(records: DataFrame) -> DataFrame:
+    """The columns that cleaning reads, dealt evenly to all tasks.
+
+    A batch's files lie side by side in the table, so only a few of the tasks that read it find rows.
+    """
+    return records.select(*cleaning.RAW_COLUMNS).repartition("file_id", "row_num")
+
+
 def audit_each_file(uploads: DataFrame, records: DataFrame) -> DataFrame:
     """Audit outcome of every upload judged alone (no directory rule)."""
     files = store.supplied_columns(uploads.select("file_id", "path", "n_bytes", "headers", "uploaded_at"))
@@ -83,7 +91,7 @@ def audit_each_file(uploads: DataFrame, records: DataFrame) -> DataFrame:
 
 def label_files(ok_files: DataFrame, records: DataFrame, rules=automaton.DEFAULT_RULES) -> DataFrame:
     """Clean and label each file's rows as a complete history of its own."""
-    typed = cleaning.typed_records(ok_files, records)
+    typed = cleaning.typed_records(ok_files, dealt_rows(records))
     keyed = typed.withColumn("_key", F.concat_ws("\u0000", F.col("file_id").cast("string"), F.col("id")))
     filled = ordered_scan(
         keyed, ScanSpec(key="_key", order=INGEST_ORDER, fills=("ppp", "ppa"), fill_default=0.0)
@@ -241,7 +249,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, records: DataFrame, state_dir:
     came = after.join(before.select("file_id"), "file_id", "left_anti").withColumn("came", F.lit(True))
     went = before.join(after.select("file_id"), "file_id", "left_anti").withColumn("came", F.lit(False))
     changed = reliable_checkpoint(came.unionByName(went))
-    rows = cleaning.typed_records(changed, records_of(changed, records))
+    rows = cleaning.typed_records(changed, dealt_rows(records_of(changed, records)))
     touched = [r[0] for r in rows.select(id_range()).distinct().collect()]
 
     try:

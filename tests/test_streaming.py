@@ -45,6 +45,20 @@ def test_stream_scoring_equals_batch(spark, data_root):
     assert_same_rows(streamed, batch.toPandas())
 
 
+def test_rows_of_a_batch_are_dealt_to_all_tasks(spark):
+    # one task reads all rows of this made-up file
+    rows = spark.range(0, 8_000, 1, 1).select(
+        F.lit(1).cast("long").alias("file_id"), F.col("id").alias("row_num"), F.lit("a").alias("student_id"), F.lit("200810").alias("period"),
+        F.lit("b").alias("program"), F.lit(3.0).alias("ppp"), F.lit(3.0).alias("ppa"), F.lit("c").alias("status"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so small a table would be joined up again
+    try:
+        shares = [r[1] for r in ingest.dealt_rows(rows).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sum(shares) == 8_000 and len(shares) > 4 and max(shares) < 2_000
+
+
 def test_quarantine_follows_the_latest_uploads(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     root = tempfile.mkdtemp(prefix="quarantine-", dir="/tmp")
